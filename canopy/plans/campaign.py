@@ -15,7 +15,7 @@ from canopy.operators import evaluation as E
 from canopy.operators.sampling import assign_batches, batch_holdout, shuffle_rows, weighted_split
 from canopy.operators.scoring import class_names_table, predict_classes, score_examples
 from canopy.operators.tabular import apply_steps, drop_columns, one_hot, remove_columns, schema_table, to_examples, trim_rows
-from canopy.session import new_run_dir
+from canopy.session import materialize, new_run_dir
 from canopy.sources import campaign as C
 from canopy.sources import models as M
 
@@ -144,9 +144,15 @@ def campaign_one_hot_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def batched_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Examples with pos, batch_id (100 per batch in line order) and the seeded holdout split."""
-    batched = assign_batches(examples(spark, tables_dir), "line_id", BATCH_SIZE)
-    return batch_holdout(batched, "line_id", N_TRAIN, BATCH_SIZE, HOLDOUT_SEED)
+    """Examples with pos, batch_id (100 per batch in line order) and the seeded holdout split.
+
+    Numbering rows and fitting bounds each read their input more than once, so the parsed
+    examples and the split result are written once to the shared work folder and read
+    back: the line parse runs exactly once per job.
+    """
+    parsed = materialize(examples(spark, tables_dir), "campaign_examples")
+    batched = assign_batches(parsed, "line_id", BATCH_SIZE)
+    return materialize(batch_holdout(batched, "line_id", N_TRAIN, BATCH_SIZE, HOLDOUT_SEED), "campaign_batches")
 
 
 def campaign_assign_batches(spark: SparkSession, tables_dir: str) -> DataFrame:

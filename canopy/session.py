@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, app: str = "canopy", extra: dict | None = None) -> SparkSession:
@@ -67,6 +67,18 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}/{uuid.uuid4().hex}"
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared root and read it back.
+
+    Cuts the lineage of an intermediate result that later steps read several times,
+    and survives the loss of executors (unlike a cached or local checkpoint).
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def as_uri(path: str) -> str:
     """Local absolute paths become file URIs; URIs are returned unchanged."""
     if "://" in path or path.startswith("file:"):
