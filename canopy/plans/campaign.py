@@ -60,6 +60,23 @@ def campaign_split_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.split_fields(lines(spark, tables_dir))
 
 
+# Reference SQL (DuckDB, with the line table as view campaign_lines) for positional header
+# removal: every line except the one with the smallest line_no of its file.
+FIRST_LINE_TRIM_SQL = """
+SELECT line_id, file_path, line_no, value
+FROM campaign_lines c
+WHERE line_no > (SELECT min(line_no) FROM campaign_lines m WHERE m.file_path = c.file_path)
+"""
+
+# Reference SQL for the raw field split: one trailing carriage return removed, then every comma cuts.
+FIELD_SPLIT_SQL = r"""
+SELECT line_id,
+       string_split(regexp_replace(value, '\r$', ''), ',') AS fields,
+       CAST(len(string_split(regexp_replace(value, '\r$', ''), ',')) AS INTEGER) AS n_fields
+FROM campaign_lines
+"""
+
+
 def campaign_trim_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positional header removal: the first line of every file goes, whatever it holds."""
     raw = lines(spark, tables_dir).select("line_id", "file_path", "line_no", "value")
