@@ -172,8 +172,17 @@ def batched_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(batch_holdout(batched, "line_id", N_TRAIN, BATCH_SIZE, HOLDOUT_SEED), "campaign_batches")
 
 
+def parsed_columns(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
+    """The named columns of the valid records, written once and read back.
+
+    Row numbering scans its input several times (bucket bounds, bucket counts, the rows
+    themselves); reading a written table keeps the line parse to a single pass.
+    """
+    return materialize(campaign_parse_records(spark, tables_dir).select(*cols), "campaign_records")
+
+
 def campaign_assign_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records = campaign_parse_records(spark, tables_dir).select("line_id")
+    records = parsed_columns(spark, tables_dir, "line_id")
     return assign_batches(records, "line_id", BATCH_SIZE).select("line_id", "pos", "batch_id")
 
 
@@ -186,7 +195,7 @@ def campaign_split_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def campaign_holdout_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records = campaign_parse_records(spark, tables_dir).select("line_id", "subscribe", "duration")
+    records = parsed_columns(spark, tables_dir, "line_id", "subscribe", "duration")
     batched = batch_holdout(assign_batches(records, "line_id", BATCH_SIZE), "line_id", N_TRAIN, BATCH_SIZE, HOLDOUT_SEED)
     return batched.groupBy("split", "subscribe").agg(
         F.count(F.lit(1)).alias("n"), F.sum("duration").cast("bigint").alias("total_duration")
@@ -268,7 +277,7 @@ def campaign_shuffle_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def campaign_weighted_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records = campaign_parse_records(spark, tables_dir).select("line_id")
+    records = parsed_columns(spark, tables_dir, "line_id")
     return weighted_split(records, "line_id", 42, (("train", 0.8), ("test", 0.2))).select("line_id", "pos", "split")
 
 
