@@ -257,7 +257,8 @@ def example_table(spark: SparkSession, tables_dir: str, out_dir: str) -> tuple[s
     batched = batched_examples(spark, tables_dir)
     mins, maxs, n_rows = fitted_bounds(batched)
     table = batched.select("line_id", "batch_id", "split", minmax_scale(batched, mins, maxs).alias("features"), "label")
-    table.write.mode("errorifexists").parquet(f"{out_dir}/examples")
+    # sorted by batch inside each file, so a training round's batch-range filter skips row groups
+    table.sortWithinPartitions("batch_id", "line_id").write.mode("errorifexists").parquet(f"{out_dir}/examples")
     spark.createDataFrame(
         [(n, k, float(mins[k]), float(maxs[k]), int(n_rows)) for k, n in enumerate(FEATURES)],
         "feature string, position int, min_value double, max_value double, n_rows bigint",
