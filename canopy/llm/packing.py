@@ -52,13 +52,17 @@ def document_frequencies(encoded: DataFrame) -> tuple[np.ndarray, int, float]:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, docs, tokens = np.zeros(0, np.int64), 0, 0
+        present = np.zeros(0, bool)
         for batch in batches:
-            for ids in batch.column(0).to_pylist():
-                found = np.bincount(np.frombuffer(ids, "<u4"))
-                if len(found) > len(counts):
-                    counts = np.pad(counts, (0, len(found) - len(counts)))
-                counts[: len(found)] += found > 0
-                docs, tokens = docs + 1, tokens + len(ids) // 4
+            for packed_ids in batch.column(0).to_pylist():
+                ids = np.frombuffer(packed_ids, "<u4")
+                if (highest := int(ids.max())) >= len(counts):
+                    counts = np.pad(counts, (0, highest + 1 - len(counts)))
+                    present = np.zeros(len(counts), bool)
+                present[ids] = True
+                counts += present
+                present[ids] = False
+                docs, tokens = docs + 1, tokens + len(ids)
         known = np.flatnonzero(counts)
         ids, n = np.concatenate([[-2, -1], known]), np.concatenate([[docs, tokens], counts[known]])
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(n)], names=["id", "n"])

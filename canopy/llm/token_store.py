@@ -32,7 +32,7 @@ from canopy.llm.arrow import map_batches, texts_of
 from canopy.llm.vocabulary import vocabulary
 
 SEGMENT_SCHEMA = (
-    "shard int, segment int, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>,"
+    "shard int, first_id bigint, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>,"
     " plane_ends array<bigint>, payload binary"
 )
 DOCUMENT_SCHEMA = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
@@ -86,14 +86,16 @@ def write_tokens(
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = vocabulary(vocabulary_path).encode, end_id.to_bytes(4, "little")
-        shard, number = TaskContext.get().partitionId(), itertools.count()
+        shard, written = TaskContext.get().partitionId(), 0
         doc_ids: list = []
         texts: list[bytes] = []
 
         def cut() -> pa.RecordBatch:
+            nonlocal written
             ids = np.frombuffer(b"".join(texts), "<u4")
             ends, payload = pack_segment(ids, block, bits)
-            row = [shard, next(number), len(ids), list(doc_ids), [len(t) // 4 for t in texts], ends, payload]
+            row = [shard, written, len(ids), list(doc_ids), [len(t) // 4 for t in texts], ends, payload]
+            written += len(ids)
             doc_ids.clear()
             texts.clear()
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], names=names)
@@ -110,9 +112,9 @@ def write_tokens(
         if texts:
             yield cut()
 
-    names = ["shard", "segment", "n_ids", "doc_ids", "lengths", "plane_ends", "payload"]
+    names = ["shard", "first_id", "n_ids", "doc_ids", "lengths", "plane_ends", "payload"]
     longs = pa.list_(pa.int64())
-    types = [pa.int32(), pa.int32(), pa.int64(), longs, longs, longs, pa.binary()]
+    types = [pa.int32(), pa.int64(), pa.int64(), longs, longs, longs, pa.binary()]
     ordered = docs.select(F.col("doc_id").cast("bigint"), "text").repartitionByRange("doc_id")
     ordered = ordered.sortWithinPartitions("doc_id", "text")
     stored = map_batches(ordered, segments, SEGMENT_SCHEMA)
@@ -129,13 +131,6 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     totals = stored.groupBy("shard").agg(F.sum("n_ids").alias("shard_ids"))  # one row per written file
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = totals.select("shard", F.coalesce(F.sum("shard_ids").over(before), F.lit(0)).alias("shard_start"))
-    earlier = Window.partitionBy("shard").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        stored.select("shard", "segment", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)).alias("segment_start"))
-        .join(shards, "shard")
-        .select("shard", "segment", (F.col("shard_start") + F.col("segment_start")).alias("start"))
-    )
-
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
@@ -150,5 +145,6 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
                     names=["doc_id", "start", "n_tokens", "ids"],
                 )
 
+    placed = stored.join(shards, "shard").withColumn("start", F.col("shard_start") + F.col("first_id"))
     columns = ["doc_ids", "lengths", "plane_ends", "payload", "n_ids", "start", "block", "bits"]
-    return map_batches(stored.join(starts, ["shard", "segment"]).select(*columns), documents, DOCUMENT_SCHEMA)
+    return map_batches(placed.select(*columns), documents, DOCUMENT_SCHEMA)
