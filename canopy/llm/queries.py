@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.llm import line_dedup, packing, sentence_pieces, token_store
+from canopy.llm import line_dedup, neighbours, packing, quality, sentence_pieces, token_store
 from canopy.session import new_run_dir
 
 
@@ -50,3 +50,28 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     kept = line_dedup.drop_repeated_lines(docs, line_dedup.build_index(docs))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def _remainder(doc_id: str, parts: int) -> Column:
+    """The part of a document in a split by hashed id."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % parts
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learned from two thirds of the labelled ones."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
+    model = quality.fit_quality(docs, labels.filter(_remainder("doc_id", 3) != 1))
+    return quality.score_quality(docs, model).select(
+        "doc_id",
+        (_remainder("doc_id", 3) == 1).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth one, searched among all."""
+    points = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    found = neighbours.nearest_neighbours(points, points.filter("vec_id % 100 = 0"), k=10)
+    return found.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
