@@ -7,7 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.llm import line_dedup, neighbours, packing, quality, sentence_pieces, token_store
+from canopy.llm import (
+    line_dedup,
+    neighbours,
+    packing,
+    quality,
+    sentence_pieces,
+    similarity,
+    token_store,
+)
 from canopy.session import new_run_dir
 
 
@@ -75,3 +83,9 @@ def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     points = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
     found = neighbours.nearest_neighbours(points, points.filter("vec_id % 100 = 0"), k=10)
     return found.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to: 4-word shingles, similarity 0.85."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    return similarity.similar_documents(docs, words=4, percent=85)
