@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopy.llm import (
+    language_model,
     line_dedup,
     neighbours,
     packing,
@@ -89,3 +90,13 @@ def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to: 4-word shingles, similarity 0.85."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     return similarity.similar_documents(docs, words=4, percent=85)
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language-model and word-count scores of every document, learned from four fifths of them."""
+    held_out = _remainder("doc_id", 5) == 1
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text", (~held_out).alias("trains"))
+    scores = language_model.score_texts(docs, _vocabulary_file("piece_bpe_32k.model"))
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
