@@ -19,6 +19,7 @@ an empty result; other columns are ignored.  U+2581 is spelled as an underscore.
 from __future__ import annotations
 
 import functools
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -34,11 +35,15 @@ from canopy.llm.arrow import map_batches, raw_texts_of
 from canopy.llm.vocabulary import ChunkTable
 from canopy.session import materialize
 
-CLASSES, SINGLE, WIDTH, UNITS = 128, 96, 16, 32
+CLASSES, SINGLE, WIDTH, UNITS = 256, 224, 16, 32
+#: Weights of attention and of classes are squares plus this, over their sum.
+_FLOOR = np.float32(0.05)
 #: A window's length, and how many of its first subwords are context that is scored elsewhere.
 SPAN, CONTEXT = 48, 16
 _END_HASH = 1
-_word_hashes = ChunkTable(xxhash.xxh3_64_intdigest)
+#: Which places each scored place may look at, and which places are scored.
+_CAUSAL = np.tri(SPAN, dtype=np.float32)[CONTEXT:]
+_SCORED = np.arange(SPAN) >= CONTEXT
 
 
 class Speller:
@@ -47,7 +52,6 @@ class Speller:
     def __init__(self, path: str):
         self.model = sentencepiece.SentencePieceProcessor(model_file=path)
         self.end = self.model.get_piece_size()
-        self.begins = np.array([self.model.id_to_piece(i)[:1] == "▁" for i in range(self.end)] + [True])
         self.words = ChunkTable(self._word)
 
     def _word(self, word: bytes) -> bytes:
@@ -59,6 +63,19 @@ class Speller:
         return np.frombuffer(b"".join(map(self.words.__getitem__, words)) + np.int32(self.end).tobytes(), np.int32)
 
 
+class WordNumbers(dict):
+    """Numbers distinct words as they come; ``new`` lists those since it was last emptied."""
+
+    def __init__(self) -> None:
+        super().__init__({None: 0})  # the end of a text
+        self.new: list[bytes] = []
+
+    def __missing__(self, word: bytes) -> int:
+        self.new.append(word)
+        number = self[word] = len(self)
+        return number
+
+
 @functools.lru_cache(maxsize=1)
 def speller(path: str) -> Speller:
     """The speller for the model at ``path``, loaded once per Python process."""
@@ -88,35 +105,37 @@ class AttentionModel:
         """All layers' outputs for windows of preceding classes; ``inside`` marks real places."""
         w = self.weights
         x = w["class"][classes] + w["place"]
-        q, k, v = x @ w["query"], x @ w["key"], x @ w["value"]
-        scores = q @ k.transpose(0, 2, 1) * np.float32(WIDTH**-0.5)
-        scores += np.where(np.tri(SPAN, dtype=bool), np.float32(0), np.float32(-1e9))
+        asking = x[:, CONTEXT:]
+        q, k, v = asking @ w["query"], x @ w["key"], x @ w["value"]
+        match = q @ k.transpose(0, 2, 1)
+        match += 1
+        focus = match * match
+        focus += _FLOOR
+        focus *= _CAUSAL
         if not inside[:, :CONTEXT].all():
-            # places before the text are no context
-            scores += np.where(inside | (np.arange(SPAN) >= CONTEXT), np.float32(0), np.float32(-1e9))[:, None]
-        scores -= scores.max(axis=2, keepdims=True)
-        np.exp(scores, out=scores)
-        scores /= scores.sum(axis=2, keepdims=True)
-        state = (x + scores @ v)[:, CONTEXT:].reshape(-1, WIDTH)
-        units = np.tanh(state @ w["hidden"] + w["hidden_bias"])
-        logits = units @ w["out"] + w["out_bias"]
-        logits -= logits.max(axis=1, keepdims=True)
-        return {"x": x, "q": q, "k": k, "v": v, "focus": scores, "state": state, "units": units, "logits": logits}
+            focus *= (inside | _SCORED)[:, None]  # places before the text are no context
+        total = focus @ np.ones((SPAN, 1), np.float32)
+        state = (asking + focus @ v / total).reshape(-1, WIDTH)
+        units = np.ones((len(state), UNITS + 1), np.float32)  # the last one carries the classes' bias
+        np.maximum(state @ w["hidden"] + w["hidden_bias"], 0, out=units[:, :-1])
+        return {"x": x, "q": q, "k": k, "v": v, "match": match, "focus": focus, "total": total, "state": state, "units": units}
 
     def log_probability(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Natural log probability of each id in texts of the given lengths, joined."""
-        found = np.log(self.share[ids])
+        found = self.share[ids]
+        out = np.ascontiguousarray(self.weights["out"].T)
+        squares = self.weights["out"] @ out  # gives the sum over all classes without visiting them
         classes = self.class_of[ids]
         before = _preceding(classes, lengths)
         places, inside = windows(lengths)
-        for at in range(0, len(places), 256):
-            place, real = places[at : at + 256], inside[at : at + 256]
-            logits = self.forward(before[np.where(real, place, 0)], real)["logits"]
+        for at in range(0, len(places), 64):
+            place, real = places[at : at + 64], inside[at : at + 64]
             scored = np.flatnonzero(real[:, CONTEXT:])
+            units = self.forward(before[np.where(real, place, 0)], real)["units"][scored]
             target = place[:, CONTEXT:].ravel()[scored]
-            chosen = logits[scored, classes[target]]
-            found[target] += chosen - np.log(np.exp(logits, out=logits).sum(axis=1))[scored]
-        return found
+            chosen = np.einsum("nu,nu->n", units, out[classes[target]]) ** 2 + _FLOOR
+            found[target] *= chosen / (np.einsum("nu,nu->n", units @ squares, units) + CLASSES * _FLOOR)
+        return np.log(found)
 
 
 def _preceding(classes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -130,27 +149,29 @@ def _preceding(classes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 def _slopes(model: AttentionModel, before: np.ndarray, target: np.ndarray, real: np.ndarray) -> dict[str, np.ndarray]:
     """Gradients of the mean log loss over a batch of windows."""
     w, step = model.weights, model.forward(before, real)
-    error = np.exp(step["logits"])
-    error /= error.sum(axis=1, keepdims=True)
-    scored = real[:, CONTEXT:].ravel()
-    error[np.arange(len(error)), target[:, CONTEXT:].ravel()] -= 1
-    error *= scored[:, None] / max(scored.sum(), 1)
-    g = {"out": step["units"].T @ error, "out_bias": error.sum(axis=0)}
-    units = error @ w["out"].T * (1 - step["units"] ** 2)
+    strength = step["units"] @ w["out"]
+    squares = strength**2 + _FLOOR
+    scored, rows, classes = real[:, CONTEXT:].ravel(), np.arange(len(strength)), target[:, CONTEXT:].ravel()
+    error = 2 * strength / squares.sum(axis=1, keepdims=True)
+    error[rows, classes] -= 2 * strength[rows, classes] / squares[rows, classes]
+    error *= scored[:, None] / np.float32(max(scored.sum(), 1))
+    g = {"out": step["units"].T @ error}
+    units = (error @ w["out"].T * (step["units"] > 0))[:, :-1]
     g |= {"hidden": step["state"].T @ units, "hidden_bias": units.sum(axis=0)}
-    state = np.zeros_like(step["x"])
-    state[:, CONTEXT:] = (units @ w["hidden"].T).reshape(len(before), -1, WIDTH)
-    focus = state @ step["v"].transpose(0, 2, 1)
-    focus = step["focus"] * (focus - (focus * step["focus"]).sum(axis=2, keepdims=True)) * np.float32(WIDTH**-0.5)
-    parts = {"query": focus @ step["k"], "key": focus.transpose(0, 2, 1) @ step["q"], "value": step["focus"].transpose(0, 2, 1) @ state}
-    flat = step["x"].reshape(-1, WIDTH)
-    x = state
+    state = (units @ w["hidden"].T).reshape(len(before), -1, WIDTH)
+    focus = step["focus"] / step["total"]
+    pull = state @ step["v"].transpose(0, 2, 1)
+    pull = (pull - (pull * focus).sum(axis=2, keepdims=True)) / step["total"] * 2 * step["match"] * (step["focus"] > 0)
+    x = np.zeros_like(step["x"])
+    x[:, CONTEXT:] = state
+    parts = {"query": pull @ step["k"], "key": pull.transpose(0, 2, 1) @ step["q"], "value": focus.transpose(0, 2, 1) @ state}
     for name, part in parts.items():
-        g[name] = flat.T @ part.reshape(-1, WIDTH)
-        x = x + part @ w[name].T
+        seen = slice(CONTEXT, None) if name == "query" else slice(None)
+        g[name] = step["x"][:, seen].reshape(-1, WIDTH).T @ part.reshape(-1, WIDTH)
+        x[:, seen] += part @ w[name].T
     g["place"] = x.sum(axis=0)
-    one_hot = np.zeros((len(flat), CLASSES), np.float32)
-    one_hot[np.arange(len(flat)), before.ravel()] = 1
+    one_hot = np.zeros((before.size, CLASSES), np.float32)
+    one_hot[np.arange(before.size), before.ravel()] = 1
     g["class"] = one_hot.T @ x.reshape(-1, WIDTH)
     return g
 
@@ -170,11 +191,11 @@ def fit_attention(texts: list[np.ndarray], size: int, steps: int = 1500, batch:
     random = np.random.default_rng(5)
     normal = lambda *shape: random.normal(0, shape[0] ** -0.5, shape).astype(np.float32)
     weights = {
-        "class": normal(CLASSES, WIDTH) * 4, "place": np.zeros((SPAN, WIDTH), np.float32), "query": normal(WIDTH, WIDTH),
-        "key": normal(WIDTH, WIDTH), "value": normal(WIDTH, WIDTH), "hidden": normal(WIDTH, UNITS),
-        "hidden_bias": np.zeros(UNITS, np.float32), "out": normal(UNITS, CLASSES) * np.float32(0.1),
-        "out_bias": np.log(np.bincount(class_of, counts, CLASSES)).astype(np.float32),
+        "class": normal(CLASSES, WIDTH) * 16, "place": np.zeros((SPAN, WIDTH), np.float32), "query": normal(WIDTH, WIDTH) / 4,
+        "key": normal(WIDTH, WIDTH) / 4, "value": normal(WIDTH, WIDTH), "hidden": normal(WIDTH, UNITS),
+        "hidden_bias": np.zeros(UNITS, np.float32), "out": normal(UNITS + 1, CLASSES) * np.float32(0.1),
     }
+    weights["out"][-1] = np.sqrt(CLASSES * np.bincount(class_of, counts, CLASSES) / counts.sum())
     model = AttentionModel(class_of, share, weights)
     if not texts:
         return model
@@ -198,41 +219,48 @@ def _score_blocks(docs: DataFrame, model: AttentionModel, path: str, block_words
     shared = docs.sparkSession.sparkContext.broadcast(model)  # CLASSES x WIDTH weights and one share per subword
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, spell, begins = shared.value, speller(path).spell, speller(path).begins
+        model, spell = shared.value, speller(path)
         block = TaskContext.get().partitionId() << 32
         rows: list[tuple] = []
-        hashes: list[np.ndarray] = []
-
-        def scored(part: list[tuple[object, bool, list[bytes]]]) -> None:
-            spelled = [spell(words) for _, _, words in part]
-            ids = np.concatenate(spelled)
-            values = model.log_probability(ids, np.array(list(map(len, spelled))))
-            values = np.add.reduceat(values, np.flatnonzero(begins[ids])) / np.log(10)
-            at = 0
-            for doc_id, trains, words in part:
-                n = len(words) + 1
-                found = np.fromiter(map(_word_hashes.__getitem__, words), np.uint64, n - 1)
-                hashes.append(np.append(found, np.uint64(_END_HASH)))
-                rows.append((doc_id, trains, n, values[at : at + n].astype(np.float16).tobytes()))
-                at += n
+        hashes, counts = [np.array([_END_HASH])], np.zeros(0, np.int64)
+        numbers, ids = WordNumbers(), np.array([spell.end], np.int32)
+        sizes = np.ones(1, np.int64)
+
+        def scored(doc_ids: list, trains: list[bool], texts: list[list[bytes]]) -> None:
+            nonlocal ids, sizes, counts
+            lengths = np.array([len(words) + 1 for words in texts])
+            words = itertools.chain.from_iterable(itertools.chain(words, (None,)) for words in texts)
+            codes = np.fromiter(map(numbers.__getitem__, words), np.uint32, lengths.sum())
+            spelled = [spell.words[word] for word in numbers.new]
+            hashes.append(np.array([xxhash.xxh3_64_intdigest(word) for word in numbers.new], np.uint64).view(np.int64))
+            numbers.new.clear()
+            ids = np.concatenate([ids, np.frombuffer(b"".join(spelled), np.int32)])
+            sizes = np.concatenate([sizes, np.array([len(s) // 4 for s in spelled], np.int64)])
+            counts = np.concatenate([counts, np.zeros(len(sizes) - len(counts), np.int64)])
+            counts += np.bincount(codes[np.repeat(trains, lengths)], minlength=len(counts))
+
+            ends = np.cumsum(lengths)
+            of_word = sizes[codes]
+            firsts = np.cumsum(of_word) - of_word
+            places = np.repeat((np.cumsum(sizes) - sizes)[codes] - firsts, of_word)
+            places += np.arange(len(places))
+            values = model.log_probability(ids[places], np.add.reduceat(of_word, ends - lengths))
+            values = (np.add.reduceat(values, firsts) / np.log(10)).astype(np.float16)
+            for doc_id, n, end in zip(doc_ids, lengths.tolist(), ends.tolist()):
+                rows.append((doc_id, n, codes[end - n : end].astype("<u4").tobytes(), values[end - n : end].tobytes()))
 
         def cut() -> Iterator[pa.RecordBatch]:
-            nonlocal block
-            words, codes = np.unique(np.concatenate(hashes), return_inverse=True)
-            trains = np.repeat([trains for _, trains, _, _ in rows], [n for _, _, n, _ in rows])
-            counts = np.bincount(codes, trains, len(words)).astype(np.int64)
-            words, codes = words.view(np.int64), codes.astype("<u4")
-            ends = np.cumsum([n for _, _, n, _ in rows])
+            nonlocal block, numbers, ids, sizes, counts
             for at in range(0, len(rows), 1000):
-                part, end = rows[at : at + 1000], ends[at : at + 1000]
-                doc_ids, _, sizes, values = zip(*part)
-                packed = [codes[e - n : e].tobytes() for e, n in zip(end, sizes)]
-                yield batch_of(len(part), doc_ids, sizes, packed, values, None, None, None)
+                part = rows[at : at + 1000]
+                yield batch_of(len(part), *zip(*part), None, None, None)
+            words = np.concatenate(hashes)
             for at in range(0, len(words), 10_000):
                 yield batch_of(1, None, None, None, None, [at], [words[at : at + 10_000]], [counts[at : at + 10_000]])
             block += 1
             rows.clear()
-            hashes.clear()
+            del hashes[1:]
+            numbers, ids, sizes, counts = WordNumbers(), ids[:1], sizes[:1], counts[:0]
 
         def batch_of(n: int, *columns: object) -> pa.RecordBatch:
             arrays = [pa.nulls(n, t) if c is None else pa.array(c, t) for c, t in zip(columns, types)]
@@ -240,10 +268,10 @@ def _score_blocks(docs: DataFrame, model: AttentionModel, path: str, block_words
 
         size = 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                part = batch.slice(at, 200)
+            for at in range(0, batch.num_rows, 400):
+                part = batch.slice(at, 400)
                 words = [text.lower().split() for text in raw_texts_of(part.column(1))]
-                scored(list(zip(part.column(0).to_pylist(), part.column(2).to_pylist(), words)))
+                scored(part.column(0).to_pylist(), part.column(2).to_pylist(), words)
                 size += sum(map(len, words))
                 if size >= block_words:
                     yield from cut()

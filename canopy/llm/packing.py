@@ -52,17 +52,22 @@ def document_frequencies(encoded: DataFrame) -> tuple[np.ndarray, int, float]:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, docs, tokens = np.zeros(0, np.int64), 0, 0
-        present = np.zeros(0, bool)
+        present = few = np.zeros(0, np.uint8)  # small counts are cheap to add; they go over to ``counts`` in time
         for batch in batches:
             for packed_ids in batch.column(0).to_pylist():
                 ids = np.frombuffer(packed_ids, "<u4")
                 if (highest := int(ids.max())) >= len(counts):
+                    counts[: len(few)] += few
                     counts = np.pad(counts, (0, highest + 1 - len(counts)))
-                    present = np.zeros(len(counts), bool)
-                present[ids] = True
-                counts += present
-                present[ids] = False
+                    present, few = np.zeros((2, len(counts)), np.uint8)
+                present[ids] = 1
+                few += present
+                present[ids] = 0
+                if docs % 255 == 254:
+                    counts += few
+                    few[:] = 0
                 docs, tokens = docs + 1, tokens + len(ids)
+        counts += few
         known = np.flatnonzero(counts)
         ids, n = np.concatenate([[-2, -1], known]), np.concatenate([[docs, tokens], counts[known]])
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(n)], names=["id", "n"])
@@ -82,7 +87,9 @@ class ShardIndex:
     def __init__(self, documents: list[np.ndarray], idf: np.ndarray, mean_length: float, query_terms: int):
         self.n, self.query_terms = len(documents), query_terms
         lengths = np.array([len(ids) for ids in documents])
-        keys = np.concatenate(documents).astype(np.int64) * self.n + np.repeat(np.arange(self.n), lengths)
+        ids = np.concatenate(documents)
+        telling = np.flatnonzero(idf[ids] > 0)
+        keys = ids[telling].astype(np.int64) * self.n + np.repeat(np.arange(self.n), lengths)[telling]
         keys, counts = np.unique(keys, return_counts=True)
         terms, self.docs = np.divmod(keys, self.n)
         norm = K1 * (1 - B + B * lengths[self.docs] / mean_length)
@@ -157,7 +164,8 @@ def pack_documents(
     """
     encoded = encode_documents(docs, vocabulary_path, end_id)
     frequency, n_docs, mean_length = document_frequencies(encoded)
-    idf = np.log1p((n_docs - frequency + 0.5) / (frequency + 0.5))
+    # ids that half of all documents hold tell nothing about likeness
+    idf = np.maximum(np.log((n_docs - frequency + 0.5) / (frequency + 0.5)), 0)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 36

@@ -13,13 +13,11 @@ import functools
 import os
 import re
 import string
-import struct
+from array import array
 from collections.abc import Callable
 
 from tokenizers import Tokenizer
 
-#: A space before white space or the end of the text: cutting there could change the ids.
-_WIDE_SPACE = re.compile(r" (?:\s|\Z)")
 _WORD_END = re.compile(r"(?<=\S)(?=[ \n])")
 #: Below this character, lower-casing and Unicode normalisation act on single characters alone.
 _PLAIN_END = "ɐ"
@@ -41,6 +39,10 @@ class ChunkTable(dict):
         return value
 
 
+class WideSpace(ValueError):
+    """White space follows the space before a chunk: cutting there could change the ids."""
+
+
 def byte_letters() -> dict[int, str]:
     """The letter that stands for each byte in a byte-level vocabulary.
 
@@ -54,7 +56,7 @@ def byte_letters() -> dict[int, str]:
 
 def packed(ids: list[int]) -> bytes:
     """Ids as little-endian unsigned 32-bit integers."""
-    return struct.pack(f"<{len(ids)}I", *ids)
+    return array("I", ids).tobytes()
 
 
 class Vocabulary:
@@ -76,6 +78,8 @@ class Vocabulary:
 
     def _word(self, word: str) -> bytes:
         """Ids of a space and ``word``; plain words go straight to the merge table."""
+        if not word or word[0].isspace():
+            raise WideSpace
         stem = word.rstrip(string.punctuation)
         if not stem.isalpha() or self.drops_space and not stem.isascii() and max(stem) >= _PLAIN_END:
             return self._whole(" " + word)
@@ -89,13 +93,13 @@ class Vocabulary:
 
     def encode(self, text: str) -> bytes:
         """Packed ids of the whole text."""
-        if _WIDE_SPACE.search(text):
-            chunks = _WORD_END.split(text)
-            return b"".join([self.words[c[1:]] if c[:1] == " " else self._whole(c) for c in chunks])
         first, space, rest = text.partition(" ")
         if not space:
             return self.starts[first]
-        return self.starts[first] + b"".join(map(self.words.__getitem__, rest.split(" ")))
+        try:
+            return self.starts[first] + b"".join(map(self.words.__getitem__, rest.split(" ")))
+        except WideSpace:
+            return b"".join(map(self.starts.__getitem__, _WORD_END.split(text)))
 
 
 @functools.lru_cache(maxsize=2)
