@@ -38,9 +38,10 @@ LABEL = "subscribe"
 LINE_SCHEMA = "line_id bigint, file_path string, file_modified timestamp, line_no bigint, value string"
 META = ["line_id", "file_path", "line_no"]
 
-# one quote-aware field: a double-quoted run ("" is an escaped quote) that ends at a
+# one quote-aware field and the comma before it (the line gets one in front, so that no
+# match is empty, not even that of an empty first field): a double-quoted run ("" is an escaped quote) that ends at a
 # comma or the end of the line, or else any run of non-commas
-FIELD_PATTERN = r'(?:\A|,)("(?:[^"]|"")*+"(?=,|\z)|[^,]*+)'
+FIELD_PATTERN = r',("(?:[^"]|"")*+"(?=,|\z)|[^,]*+)'
 QUOTED_PATTERN = r'\A"(?:[^"]|"")*+"\z'
 INT_PATTERN = r"\A\s*([+-]?\d+)\s*\z"
 DECIMAL_PATTERN = r"\A\s*([+-]?(?:\d+(?:\.\d*)?|\.\d+))\s*\z"
@@ -80,7 +81,7 @@ def _header_check(clean: Column) -> Column:
         lambda f: F.lower(F.regexp_replace(F.replace(F.regexp_replace(f, r"\A\s+|\s+\z", ""), F.lit('"'), F.lit("")), r"\A\s+|\s+\z", "")),
     )
     # cheap guard first: a header names the label column
-    return F.lower(clean).contains(LABEL) & (F.length(clean) < 400) & (parts == names)
+    return F.lower(clean).contains(LABEL) & (parts == names)
 
 
 def _unquote(field: Column) -> Column:
@@ -105,7 +106,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     base = list(lines.columns)
     staged = lines.withColumn("_clean", strip_line(F.col("value")))
     staged = staged.select(
-        *base, "_clean", F.regexp_extract_all(F.col("_clean"), F.lit(FIELD_PATTERN), 1).alias("_fields")
+        *base, "_clean", F.regexp_extract_all(F.concat(F.lit(","), "_clean"), F.lit(FIELD_PATTERN), 1).alias("_fields")
     )
     raw_cols = [f"_f{i}" for i in range(len(DECLARED_SCHEMA))]
     staged = staged.select(

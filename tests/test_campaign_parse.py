@@ -47,6 +47,32 @@ def test_classes_and_reasons(lines):
     assert got[11] == ("rejected", "bad_value")
 
 
+@pytest.mark.parametrize(
+    ("value", "reason", "n_fields"),
+    [
+        # made up for the test
+        (",machinist,0,3,0,0,660,5,999,0,1.2,5153.0,0", "bad_value", 13),
+        (",machinist,0,3,0,0,660,5,999,0,1.2,5153.0", "field_count", 12),
+        ("28,machinist,0,3,0,0,660,5,999,0,1.2,5153.0,0,", "field_count", 14),
+        (",,,", "field_count", 4),
+        ('"",machinist,0,3,0,0,660,5,999,0,1.2,5153.0,0', "bad_value", 13),
+    ],
+)
+def test_reason_and_field_count(spark, value, reason, n_fields):
+    row = C.classify_lines(spark.createDataFrame([(1, "file:/x/a.csv", None, 1, value)], C.LINE_SCHEMA)).first()
+    if value.strip(",") == "":
+        assert row["kind"] != "record"
+    else:
+        assert (row["kind"], row["reason"]) == ("rejected", reason)
+    assert row["n_fields"] == n_fields
+
+
+def test_padded_header_is_still_a_header(spark):
+    value = HEADER.replace(",", "," + " " * 50)
+    row = C.classify_lines(spark.createDataFrame([(1, "file:/x/a.csv", None, 1, value)], C.LINE_SCHEMA)).first()
+    assert row["kind"] == "header"
+
+
 def test_typed_values(lines):
     rec = {r["line_id"]: r for r in C.parse_records(lines).collect()}
     assert sorted(rec) == [2, 3, 4, 12]
