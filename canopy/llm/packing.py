@@ -32,48 +32,68 @@ PIECE_SCHEMA = (
 K1, B = 1.2, 0.75
 
 
-def encode_documents(docs: DataFrame, vocabulary_path: str, end_id: int) -> DataFrame:
-    """doc_id and packed ids (with the end id) of every document, written once."""
+FREQUENCIES = pa.list_(pa.struct([("id", pa.int64()), ("n", pa.int64())]))
+
+
+class DocumentCounts:
+    """Counts for every id how many documents hold it, and the documents and ids in all."""
+
+    def __init__(self):
+        self.counts, self.docs, self.tokens = np.zeros(0, np.int64), 0, 0
+        self.present = self.few = np.zeros(0, np.uint8)  # small counts are cheap to add; they go over to ``counts`` in time
+
+    def add(self, ids: np.ndarray) -> None:
+        if (highest := int(ids.max())) >= len(self.counts):
+            self.counts[: len(self.few)] += self.few
+            self.counts = np.pad(self.counts, (0, highest + 1 - len(self.counts)))
+            self.present, self.few = np.zeros((2, len(self.counts)), np.uint8)
+        self.present[ids] = 1
+        self.few += self.present
+        self.present[ids] = 0
+        if self.docs % 255 == 254:
+            self.counts += self.few
+            self.few[:] = 0
+        self.docs, self.tokens = self.docs + 1, self.tokens + len(ids)
+
+    def as_list(self) -> pa.Array:
+        """One list of (id, n); the ids -2 and -1 stand for all documents and all ids."""
+        counts = self.counts + self.few
+        known = np.flatnonzero(counts)
+        ids, n = np.concatenate([[-2, -1], known]), np.concatenate([[self.docs, self.tokens], counts[known]])
+        return pa.ListArray.from_arrays([0, len(ids)], pa.StructArray.from_arrays([ids, n], ["id", "n"]))
+
+
+def encode_documents(docs: DataFrame, vocabulary_path: str, end_id: int) -> tuple[DataFrame, DataFrame]:
+    """Packed ids (with the end id) of every document, and one list of id frequencies per task.
+
+    Both are written in one pass over the texts.
+    """
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = vocabulary(vocabulary_path).encode, end_id.to_bytes(4, "little")
+        counts, names = DocumentCounts(), ["doc_id", "ids", "frequencies"]
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
                 ids = [encode(text) + end for text in texts_of(part.column(1))]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+                for packed_ids in ids:
+                    counts.add(np.frombuffer(packed_ids, "<u4"))
+                columns = [part.column(0), pa.array(ids, pa.binary()), pa.nulls(len(ids), FREQUENCIES)]
+                yield pa.RecordBatch.from_arrays(columns, names=names)
+        if counts.docs:
+            columns = [pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), counts.as_list()]
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
     rows = docs.select(F.col("doc_id").cast("bigint"), "text")
-    return materialize(map_batches(rows, encoded, "doc_id bigint, ids binary"), "token_ids")
+    schema = "doc_id bigint, ids binary, frequencies array<struct<id: bigint, n: bigint>>"
+    written = materialize(map_batches(rows, encoded, schema), "token_ids")
+    return written.filter("ids IS NOT NULL").select("doc_id", "ids"), written.select("frequencies")
 
 
-def document_frequencies(encoded: DataFrame) -> tuple[np.ndarray, int, float]:
+def document_frequencies(partial: DataFrame) -> tuple[np.ndarray, int, float]:
     """Documents per id, number of documents and mean length in ids, over the whole table."""
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, docs, tokens = np.zeros(0, np.int64), 0, 0
-        present = few = np.zeros(0, np.uint8)  # small counts are cheap to add; they go over to ``counts`` in time
-        for batch in batches:
-            for packed_ids in batch.column(0).to_pylist():
-                ids = np.frombuffer(packed_ids, "<u4")
-                if (highest := int(ids.max())) >= len(counts):
-                    counts[: len(few)] += few
-                    counts = np.pad(counts, (0, highest + 1 - len(counts)))
-                    present, few = np.zeros((2, len(counts)), np.uint8)
-                present[ids] = 1
-                few += present
-                present[ids] = 0
-                if docs % 255 == 254:
-                    counts += few
-                    few[:] = 0
-                docs, tokens = docs + 1, tokens + len(ids)
-        counts += few
-        known = np.flatnonzero(counts)
-        ids, n = np.concatenate([[-2, -1], known]), np.concatenate([[docs, tokens], counts[known]])
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(n)], names=["id", "n"])
-
-    partial = map_batches(encoded.select("ids"), counted, "id bigint, n bigint")
-    rows = partial.groupBy("id").agg(F.sum("n").alias("n")).toPandas()  # at most one row per vocabulary entry
+    each = partial.filter("frequencies IS NOT NULL").select(F.inline("frequencies"))
+    rows = each.groupBy("id").agg(F.sum("n").alias("n")).toPandas()  # at most one row per vocabulary entry
     totals = dict(zip(rows["id"], rows["n"]))
     docs, tokens = int(totals.pop(-2, 0)), int(totals.pop(-1, 0))
     frequency = np.zeros(max(totals, default=0) + 1, np.int64)
@@ -162,8 +182,8 @@ def pack_documents(
     document and ``offset`` its place in the sequence.  ``shard_tokens`` bounds what one
     index holds, ``query_terms`` how many of a seed's weightiest ids are looked up.
     """
-    encoded = encode_documents(docs, vocabulary_path, end_id)
-    frequency, n_docs, mean_length = document_frequencies(encoded)
+    encoded, partial = encode_documents(docs, vocabulary_path, end_id)
+    frequency, n_docs, mean_length = document_frequencies(partial)
     # ids that half of all documents hold tell nothing about likeness
     idf = np.maximum(np.log((n_docs - frequency + 0.5) / (frequency + 0.5)), 0)
 

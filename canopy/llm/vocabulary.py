@@ -68,28 +68,49 @@ class Vocabulary:
         self.tokenizer.encode_special_tokens = True
         self.segment = self.tokenizer.model.tokenize
         self.letters = byte_letters()
-        self.starts = ChunkTable(self._whole)
         self.drops_space = bool(self.tokenizer.model.end_of_word_suffix)
         self.space = "" if self.drops_space else self.letters[32]
+        self.line_end = self._whole("\n")
+        self.starts = ChunkTable(self._start)
         self.words = ChunkTable(self._word)
 
     def _whole(self, text: str) -> bytes:
         return packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
+    def _letters(self, stem: str) -> str | None:
+        """``stem`` as the merge table spells it, or None if it needs the whole tokenizer."""
+        if not stem.isalpha() or self.drops_space and not stem.isascii() and max(stem) >= _PLAIN_END:
+            return None
+        piece = stem.lower() if self.drops_space else stem
+        if piece.isascii():
+            return piece
+        return piece.encode().decode("latin-1").translate(self.letters) if piece.isalpha() else None
+
+    def _chunk(self, before: str, chunk: str, table: ChunkTable) -> bytes:
+        """Ids of ``chunk`` after ``before``, a space or nothing; ``table`` holds such chunks."""
+        stem = chunk.rstrip(string.punctuation)
+        piece = self._letters(stem)
+        if piece is None:
+            return self._whole(before + chunk)
+        if len(stem) < len(chunk):
+            return table[stem] + self.starts[chunk[len(stem) :]]
+        return packed([token.id for token in self.segment((before and self.space) + piece)])
+
+    def _start(self, chunk: str) -> bytes:
+        """Ids of ``chunk`` at the start of a text or line."""
+        return self._chunk("", chunk, self.starts)
+
     def _word(self, word: str) -> bytes:
-        """Ids of a space and ``word``; plain words go straight to the merge table."""
+        """Ids of a space and ``word``."""
         if not word or word[0].isspace():
             raise WideSpace
-        stem = word.rstrip(string.punctuation)
-        if not stem.isalpha() or self.drops_space and not stem.isascii() and max(stem) >= _PLAIN_END:
-            return self._whole(" " + word)
-        piece = stem.lower() if self.drops_space else stem
-        if not piece.isascii():
-            if not piece.isalpha():
-                return self._whole(" " + word)
-            piece = piece.encode().decode("latin-1").translate(self.letters)
-        ids = packed([token.id for token in self.segment(self.space + piece)])
-        return ids + self.starts[word[len(stem) :]] if len(stem) < len(word) else ids
+        first, *lines = word.split("\n")
+        if not lines:
+            return self._chunk(" ", word, self.words)
+        # a line end between two visible characters is a token of its own, or none at all
+        if all(lines) and not any(a[-1].isspace() or b[0].isspace() for a, b in zip([first, *lines], lines)):
+            return self.line_end.join([self.words[first], *map(self.starts.__getitem__, lines)])
+        return self._whole(" " + word)
 
     def encode(self, text: str) -> bytes:
         """Packed ids of the whole text."""
