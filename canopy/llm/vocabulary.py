@@ -88,7 +88,7 @@ class Vocabulary:
 
     def _chunk(self, before: str, chunk: str, table: ChunkTable) -> bytes:
         """Ids of ``chunk`` after ``before``, a space or nothing; ``table`` holds such chunks."""
-        stem = chunk.rstrip(string.punctuation)
+        stem = chunk if chunk.isalpha() else chunk.rstrip(string.punctuation)
         piece = self._letters(stem)
         if piece is None:
             return self._whole(before + chunk)
@@ -101,20 +101,19 @@ class Vocabulary:
         return self._chunk("", chunk, self.starts)
 
     def _word(self, word: str) -> bytes:
-        """Ids of a space and ``word``."""
-        if not word or word[0].isspace():
+        """Ids of a space and ``word``, or of a line end and the word after it."""
+        if word[:1] == "\n":
+            if word[1:2].isspace() or len(word) == 1:
+                raise WideSpace
+            return self.line_end + self.starts[word[1:]]
+        if not word or word[0].isspace() or word[-1].isspace():
             raise WideSpace
-        first, *lines = word.split("\n")
-        if not lines:
-            return self._chunk(" ", word, self.words)
-        # a line end between two visible characters is a token of its own, or none at all
-        if all(lines) and not any(a[-1].isspace() or b[0].isspace() for a, b in zip([first, *lines], lines)):
-            return self.line_end.join([self.words[first], *map(self.starts.__getitem__, lines)])
-        return self._whole(" " + word)
+        return self._chunk(" ", word, self.words)
 
     def encode(self, text: str) -> bytes:
         """Packed ids of the whole text."""
-        first, space, rest = text.partition(" ")
+        # a line end between two visible characters is a token of its own, or none at all
+        first, space, rest = text.replace("\n", " \n").partition(" ")
         if not space:
             return self.starts[first]
         try:
