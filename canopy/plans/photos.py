@@ -314,10 +314,10 @@ def augment(rows: DataFrame, key: str = "rel_path", keep: tuple[str, ...] = ())
 
 
 def split_with_content(spark: SparkSession, tables_dir: str, root: str = STORE_ROOT) -> DataFrame:
-    """The balanced split joined to the bytes of its files (a sample-sized semi-join)."""
+    """The balanced split (at most ``MAX_ROWS`` names, so it is broadcast) with the bytes of its files."""
     split = image_weighted_split(spark, tables_dir, root)
     content = listed_with_content(spark, tables_dir, root).select("rel_path", "content")
-    return split.join(content, "rel_path")
+    return content.join(F.broadcast(split), "rel_path").select(*split.columns, "content")
 
 
 def image_augment(spark: SparkSession, tables_dir: str, root: str = STORE_ROOT, out_dir: str | None = None) -> DataFrame:
@@ -327,16 +327,26 @@ def image_augment(spark: SparkSession, tables_dir: str, root: str = STORE_ROOT,
     return spark.read.parquet(f"{out}/augmented")
 
 
+def _input_kernel(row):
+    img = P.decode_png(row["content"])
+    if img is not None:
+        base = PX.resize_bilinear(PX.to_bgr(img), SIZE, SIZE)
+        yield {"path": row["path"], "label": row["label"], "label_name": row["label_name"],
+               "features": PX.channel_first(base).tolist()}
+
+
 def model_inputs(spark: SparkSession, tables_dir: str, root: str = STORE_ROOT) -> tuple[DataFrame, DataFrame]:
-    """Scaled inputs of every decodable listed photo with its class index, and the undecodable files."""
+    """Scaled inputs of every decodable listed photo with its class index, and the undecodable files.
+
+    Labels are attached to the files, before one pass turns their bytes into tensors.
+    """
     listed = listed_with_content(spark, tables_dir, root)
-    vocab = image_label_index(spark, tables_dir, root)
     p = F.col("path")
-    name = F.when(p.startswith(labelled_root(root)), P.parent_name(p))
-    images = P.resize_rows(listed, ["path"], SIZE, SIZE)
-    tensors = to_tensors(images.select("path", "data"))
-    named = tensors.withColumn("label_name", name)
-    inputs = P.index_labels(named, vocab).select("path", "label", "label_name", scale_pixels().alias("features"))
+    named = listed.withColumn("label_name", F.when(p.startswith(labelled_root(root)), P.parent_name(p)))
+    labelled = P.index_labels(named, image_label_index(spark, tables_dir, root))
+    tensors = P.map_images(labelled, _input_kernel, "path string, label int, label_name string, features array<float>",
+                           ["path", "label", "label_name", "content"])
+    inputs = tensors.select("path", "label", "label_name", scale_pixels().alias("features"))
     failed = P.decoded_info(listed).filter(~F.col("valid")).select("path")
     return inputs, failed
 

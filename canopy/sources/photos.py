@@ -25,6 +25,8 @@ FILE_SCHEMA = "path string, modification_time timestamp, length bigint, content
 IMAGE_EXTENSIONS = ("bmp", "gif", "jpg", "jpeg", "jp2", "pbm", "pgm", "ppm", "pnm", "png", "tif", "tiff", "exr", "webp")
 # Rows per Arrow batch for pixel work: bounds a task's memory whatever the image size.
 PIXEL_BATCH_ROWS = 256
+# A class vocabulary up to this size (folder names, so 25 MB at most) goes to every task.
+BROADCAST_CLASSES = 100_000
 
 
 def load_files(spark: SparkSession, path: str) -> DataFrame:
@@ -82,8 +84,14 @@ def label_index(labelled: DataFrame) -> DataFrame:
 
 
 def index_labels(df: DataFrame, vocab: DataFrame, name_col: str = "label_name") -> DataFrame:
-    """Add ``label`` from the vocabulary; a name missing from it fails the job."""
-    joined = df.join(vocab.select(F.col("label_name").alias(name_col), "label"), name_col, "left")
+    """Add ``label`` from the vocabulary; a name missing from it fails the job.
+
+    Few classes hold all photos, so a shuffle by name would pile them up in a few tasks.
+    """
+    names = vocab.select(F.col("label_name").alias(name_col), "label")
+    if vocab.limit(BROADCAST_CLASSES + 1).count() <= BROADCAST_CLASSES:
+        names = F.broadcast(names)
+    joined = df.join(names, name_col, "left")
     checked = F.when(F.col(name_col).isNull() | F.col("label").isNotNull(), F.col("label")).otherwise(
         F.raise_error(F.concat(F.lit("class not in vocabulary: "), F.col(name_col)))
     )
