@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from canopy.session import materialize
+
 
 def _bucket_of(key: Column, bounds: list) -> Column:
     """Index of the bucket holding ``key``: a balanced CASE tree, fully code-generated."""
@@ -75,3 +77,20 @@ def with_position(
     return joined.withColumn(name, (F.col("_offset") + F.row_number().over(inner) - 1).cast("bigint")).drop(
         "_bucket", "_offset"
     )
+
+
+def with_range_position(df: DataFrame, groups: Sequence[str], order_by: Sequence[str], name: str = "pos") -> DataFrame:
+    """Add ``name``: the 0-based position within ``groups``, for orders without a numeric key.
+
+    Rows are range-partitioned on the whole order and written with their range's number, so
+    neither a large group nor a value that most rows share falls to one task.
+    ``order_by`` must end in a column that is unique within a group.
+    """
+    ranged = df.repartitionByRange(*groups, *order_by).withColumn("_range", F.spark_partition_id())
+    written = materialize(ranged, "ranges")
+    counts = written.groupBy(*groups, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*groups, "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    inner = Window.partitionBy(*groups, "_range").orderBy(*order_by)
+    ranked = written.withColumn("_rank", F.row_number().over(inner)).join(offsets, [*groups, "_range"])
+    return ranked.withColumn(name, (F.col("_offset") + F.col("_rank") - 1).cast("bigint")).drop("_range", "_rank", "_offset")

@@ -88,13 +88,15 @@ def trim_rows(df: DataFrame, group_by: Sequence[str], order_by: str, head: int =
 
 
 def to_examples(
-    df: DataFrame, id_col: str, label: str, num_classes: int, features: Sequence[str] | None = None
+    df: DataFrame, id_col: str, label: str, num_classes: int, features: Sequence[str] | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Pair a numeric feature vector (schema order, id and label excluded) with the class.
 
     A NULL or non-numeric feature, or a label outside ``0..num_classes-1``, fails the job.
+    The ``keep`` columns pass through.
     """
-    features = list(features or [c for c in df.columns if c not in (id_col, label)])
+    features = list(features or [c for c in df.columns if c not in (id_col, label, *keep)])
     parts = []
     for c in features:
         v = _quoted(c).cast("string").try_cast("double")
@@ -107,7 +109,8 @@ def to_examples(
     checked = F.when(lab.isNotNull() & (lab >= 0) & (lab < num_classes), lab).otherwise(
         F.raise_error(F.concat(F.lit(f"label outside 0..{num_classes - 1}: "), F.coalesce(lab.cast("string"), F.lit("NULL"))))
     ).cast("int")
-    return df.select(_quoted(id_col), F.array(*parts).alias("features"), checked.alias("label"))
+    return df.select(_quoted(id_col), F.array(*parts).alias("features"), checked.alias("label"),
+                     *[_quoted(c) for c in keep])
 
 
 def one_hot(col: Column | str, num_classes: int) -> Column:

@@ -112,7 +112,9 @@ def ingest(spark: SparkSession, lines_path: str, out_dir: str) -> tuple[DataFram
     Returns the per-file counts and the schema after each plan step.
     """
     raw = C.load_lines(spark, lines_path)
-    classed = C.classify_lines(raw)
+    # every line is parsed once; the tables below are reads of the classed lines
+    C.classify_lines(raw).write.mode("errorifexists").partitionBy("kind").parquet(f"{out_dir}/lines")
+    classed = spark.read.parquet(f"{out_dir}/lines")
     records = classed.filter(F.col("kind") == "record").select(*C.META, *C.record_columns())
     clean, schemas = apply_steps(records, [remove_columns("job")])
     clean.write.mode("errorifexists").parquet(f"{out_dir}/clean")
@@ -327,12 +329,19 @@ def campaign_extract_features(spark: SparkSession, tables_dir: str, model_id: in
     return acts.select("model_id", "line_id", F.lit(layer).cast("int").alias("layer"), "activations")
 
 
-def test_predictions(spark: SparkSession, tables_dir: str, model_ids=None) -> DataFrame:
-    """Held-out examples scored by the given valid models (all when ``None``)."""
+def held_out(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return batched_examples(spark, tables_dir).filter(F.col("split") == "test").select("line_id", "features", "label")
+
+
+def with_predictions(spark: SparkSession, rows: DataFrame, nets, keep=("label",)) -> DataFrame:
+    """Each row's prediction by each network, beside its ``keep`` columns."""
+    return predict_classes(score_examples(rows, nets, keep=keep), class_names_table(spark, nets), keep=keep)
+
+
+def test_predictions(spark: SparkSession, tables_dir: str, model_ids=None) -> tuple[DataFrame, list]:
+    """Held-out examples scored by the given valid models (all when ``None``), and these models."""
     nets = networks(spark, tables_dir, model_ids, require=model_ids is not None)
-    test = batched_examples(spark, tables_dir).filter(F.col("split") == "test").select("line_id", "features", "label")
-    preds = predict_classes(score_examples(test, nets), class_names_table(spark, nets))
-    return preds.join(test, "line_id"), nets
+    return with_predictions(spark, held_out(spark, tables_dir), nets), nets
 
 
 def campaign_confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -351,12 +360,13 @@ def campaign_classification_summary(spark: SparkSession, tables_dir: str) -> Dat
 
 def campaign_prediction_report(spark: SparkSession, tables_dir: str, limit: int = 20) -> DataFrame:
     """The first ``limit`` held-out records by line_id, with features, expected and predicted class."""
-    preds, _ = test_predictions(spark, tables_dir, [EVAL_MODEL])
-    report = preds.select(
+    nets = networks(spark, tables_dir, [EVAL_MODEL], require=True)
+    first = E.prediction_report(held_out(spark, tables_dir), "line_id", limit)
+    report = with_predictions(spark, first, nets, keep=("features", "label")).select(
         "line_id", "features", F.col("label").alias("expected"), "prediction", "prediction_name",
         (F.col("label") == F.col("prediction")).alias("correct"),
     )
-    return E.prediction_report(report, "line_id", limit)
+    return E.prediction_report(report, "line_id")
 
 
 def campaign_model_version_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
