@@ -136,6 +136,17 @@ def campaign_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return spark.read.parquet(f"{out}/file_counts")
 
 
+def folder_records(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Load a folder tree of exported text files: its valid records without job, written as a table.
+
+    ``file_path`` is the path below ``folder``.
+    """
+    out = out_dir or new_run_dir(spark, "campaign_folder")
+    records = C.classify_lines(C.read_lines(spark, folder)).filter(F.col("kind") == "record")
+    records.select("file_path", *C.record_columns(with_job=False)).write.mode("errorifexists").parquet(f"{out}/clean")
+    return spark.read.parquet(f"{out}/clean")
+
+
 def campaign_duplicate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of records equal in all 13 parsed fields: smallest line_id, size, files."""
     records = campaign_parse_records(spark, tables_dir)

@@ -1,8 +1,8 @@
 """Session helpers: a local session for tests and tools, and the shared work folder.
 
 Jobs that write tables or cut lineage need a folder every executor can reach.  The
-cluster names it in ``spark.checkpoint.dir``; when that is unset (a local run), the
-session's warehouse folder is used instead.  Each job run takes a fresh, uniquely
+cluster names it in ``spark.checkpoint.dir``; when that is unset, a local run uses the
+session's warehouse folder and a cluster run stops.  Each job run takes a fresh, uniquely
 named sub-folder so that runs never overwrite each other.
 """
 
@@ -43,25 +43,19 @@ def _conf(spark: SparkSession, key: str) -> str | None:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for written tables: ``spark.checkpoint.dir``, else the warehouse."""
-    root = _conf(spark, "spark.checkpoint.dir")
+    """The shared folder for written tables: ``spark.checkpoint.dir`` or the context's checkpoint folder.
+
+    Only a local session may do without: it uses its warehouse folder.
+    """
+    root = _conf(spark, "spark.checkpoint.dir") or spark.sparkContext.getCheckpointDir()
     if root is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = _conf(spark, "spark.sql.warehouse.dir") or os.path.abspath("spark-warehouse")
         root = root.rstrip("/") + "/canopy-work"
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` usable: keep the cluster's folder, set one only if unset."""
-    jsc = spark.sparkContext._jsc.sc()
-    current = jsc.getCheckpointDir()
-    if current.isDefined():
-        return current.get()
-    path = shared_root(spark) + "/checkpoints"
-    spark.sparkContext.setCheckpointDir(path)
-    return path
-
-
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared root for one run of job ``name``."""
     return f"{shared_root(spark)}/{name}/{uuid.uuid4().hex}"
@@ -79,13 +73,6 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def as_uri(path: str) -> str:
-    """Local absolute paths become file URIs; URIs are returned unchanged."""
-    if "://" in path or path.startswith("file:"):
-        return path
-    return "file://" + os.path.abspath(path)
-
-
 _SHIPPED: set[int] = set()
 
 

@@ -64,9 +64,15 @@ def load_lines(spark: SparkSession, path: str) -> DataFrame:
     return spread_small_scan(spark.read.schema(LINE_SCHEMA).parquet(path))
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a text file or folder: one row per line with the file it came from."""
-    return spark.read.text(path).select(F.input_file_name().alias("file_path"), "value")
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All text files under ``folder``, one row per line, with the file's path below the folder.
+
+    Only a line feed ends a line.  Paths are spelled as in the folder, not as in a URI.
+    """
+    files = spark.read.schema("value string").option("recursiveFileLookup", "true").option("lineSep", "\n").text(folder)
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    below = folder.rstrip("/").split(":", 1)[-1].lstrip("/") + "/"
+    return files.select(F.substring_index(path, below, -1).alias("file_path"), "value")
 
 
 def strip_line(value: Column) -> Column:

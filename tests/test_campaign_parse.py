@@ -106,3 +106,17 @@ def test_format_round_trip(lines):
     text = C.format_records(records.drop("job"))
     assert text.count() == 4
     assert all(len(r["line"].split(",")) == 12 for r in text.collect())
+
+
+def test_a_folder_of_text_exports(spark, tmp_path):
+    from canopy.plans.campaign import folder_records
+
+    # made-up exports: a header, Windows line ends, a blank line and a line that is no record
+    record = '41,"clerk, senior",1,2,0,1,{},2,999,0,1.1,5191.0,1'
+    deep = tmp_path / "north 1+2" / "2026"
+    deep.mkdir(parents=True)
+    header = "age,job,marital,education,housing,loan,duration,campaign,pdays,previous,emp.var.rate,nr.employed,subscribe"
+    (deep / "a b%.csv").write_bytes(f"{header}\r\n{record.format(10)}\r\n\r\n{record.format(10)}".encode())
+    (tmp_path / "top.csv").write_bytes(f"{record.format(-5)}\nnot a record\n".encode())
+    found = folder_records(spark, str(tmp_path)).select("file_path", "duration", "housing").collect()
+    assert sorted(map(tuple, found)) == [("north 1+2/2026/a b%.csv", 10, "0")] * 2 + [("top.csv", -5, "0")]
