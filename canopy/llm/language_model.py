@@ -2,14 +2,15 @@
 
 A text is its lower-cased words and an end token.  Words are spelled in subwords; the
 attention model gives each subword's class from the ones before it, and the class gives the
-subword by its share in the training sample.  A text is cut into windows that overlap, so
+subword by its share in the whole training part.  A text is cut into windows that overlap, so
 each subword is scored once, with context, in batches with a causal mask.
 
 A word's probability is the mean of what the attention model and the word counts of the whole
 training part give it.  Those counts are gathered with Spark: every block of documents numbers
 its distinct words, counts meet by word hash, and go back to the blocks that asked.
 
-The attention weights are fitted on at most ``sample_rows`` texts (a documented bound).
+The attention weights start from a fit on ``start_rows`` texts.  Then every partition trains
+them on all of its training texts, in rounds after which the partitions' weights are averaged.
 
 Defined results: null and empty texts are the end token alone; repeated rows score alike and
 count as often as they come; without training rows all counts are 0; an empty table gives
@@ -18,8 +19,10 @@ an empty result; other columns are ignored.  U+2581 is spelled as an underscore.
 
 from __future__ import annotations
 
+import copy
 import functools
 import itertools
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -146,17 +149,25 @@ def _preceding(classes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return before
 
 
+def _sums(rows: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """The sum of the rows of each class."""
+    width = rows.shape[1]
+    places = (classes[:, None] * width + np.arange(width)).ravel()
+    return np.bincount(places, rows.ravel(), CLASSES * width).reshape(CLASSES, width).astype(np.float32)
+
+
 def _slopes(model: AttentionModel, before: np.ndarray, target: np.ndarray, real: np.ndarray) -> dict[str, np.ndarray]:
     """Gradients of the mean log loss over a batch of windows."""
     w, step = model.weights, model.forward(before, real)
-    strength = step["units"] @ w["out"]
-    squares = strength**2 + _FLOOR
-    scored, rows, classes = real[:, CONTEXT:].ravel(), np.arange(len(strength)), target[:, CONTEXT:].ravel()
-    error = 2 * strength / squares.sum(axis=1, keepdims=True)
-    error[rows, classes] -= 2 * strength[rows, classes] / squares[rows, classes]
-    error *= scored[:, None] / np.float32(max(scored.sum(), 1))
-    g = {"out": step["units"].T @ error}
-    units = (error @ w["out"].T * (step["units"] > 0))[:, :-1]
+    units, classes, scored = step["units"], target[:, CONTEXT:].ravel(), real[:, CONTEXT:].ravel()
+    out = w["out"].T[classes]
+    spread = units @ (w["out"] @ w["out"].T)  # gives the slope over all classes without visiting them
+    each = scored * np.float32(2 / max(scored.sum(), 1))
+    over = (each / (np.einsum("nu,nu->n", spread, units) + CLASSES * _FLOOR))[:, None]
+    strength = np.einsum("nu,nu->n", units, out)
+    chosen = (each * strength / (strength**2 + _FLOOR))[:, None]
+    g = {"out": units.T @ (units * over) @ w["out"] - _sums(units * chosen, classes).T}
+    units = ((spread * over - out * chosen) * (units > 0))[:, :-1]
     g |= {"hidden": step["state"].T @ units, "hidden_bias": units.sum(axis=0)}
     state = (units @ w["hidden"].T).reshape(len(before), -1, WIDTH)
     focus = step["focus"] / step["total"]
@@ -170,19 +181,44 @@ def _slopes(model: AttentionModel, before: np.ndarray, target: np.ndarray, real:
         g[name] = step["x"][:, seen].reshape(-1, WIDTH).T @ part.reshape(-1, WIDTH)
         x[:, seen] += part @ w[name].T
     g["place"] = x.sum(axis=0)
-    one_hot = np.zeros((before.size, CLASSES), np.float32)
-    one_hot[np.arange(before.size), before.ravel()] = 1
-    g["class"] = one_hot.T @ x.reshape(-1, WIDTH)
+    g["class"] = _sums(x.reshape(-1, WIDTH), before.ravel())
     return g
 
 
-def fit_attention(texts: list[np.ndarray], size: int, steps: int = 1500, batch: int = 64) -> AttentionModel:
-    """Fit on the subword ids of ``texts``; ``size`` is the number of ids, the last of which ends a text."""
-    ids = np.concatenate([np.array([size - 1], np.int32), *texts])
-    counts = np.bincount(ids, minlength=size) + 0.05
+class Trainer:
+    """Adam steps on an attention model, whose state can be averaged with that of others."""
+
+    def __init__(self, model: AttentionModel):
+        self.model = model
+        self.first, self.second = ({name: np.zeros_like(w) for name, w in model.weights.items()} for _ in range(2))
+
+    def step(self, before: np.ndarray, target: np.ndarray, real: np.ndarray, rate: float) -> None:
+        weights, first, second = self.model.weights, self.first, self.second
+        for name, slope in _slopes(self.model, before, target, real).items():
+            first[name] += 0.1 * (slope - first[name])
+            second[name] += 0.01 * (slope**2 - second[name])
+            weights[name] = (weights[name] - rate * first[name] / (np.sqrt(second[name]) + 1e-8)).astype(np.float32)
+
+    def state(self) -> np.ndarray:
+        return np.concatenate([part[name].ravel() for part in (self.model.weights, self.first, self.second) for name in self.first])
+
+    def restore(self, state: np.ndarray) -> None:
+        at = 0
+        for part in (self.model.weights, self.first, self.second):
+            for name in self.first:
+                shape, size = part[name].shape, part[name].size
+                part[name] = state[at : at + size].reshape(shape).astype(np.float32)
+                at += size
+
+
+def fit_attention(texts: list[np.ndarray], counts: np.ndarray, steps: int = 1500, batch: int = 64) -> Trainer:
+    """Fit on the subword ids of ``texts``; ``counts`` has all training texts' ids, the last of which ends a text."""
+    size = len(counts)
+    counts = counts + 0.05
+    end = counts[size - 1] + 1
     counts[size - 1] += counts.sum()  # the end comes first, and so has class 0
     order = np.argsort(-counts, kind="stable")
-    counts[size - 1] = 1
+    counts[size - 1] = end
     class_of = np.zeros(size, np.int64)
     class_of[order[:SINGLE]] = np.arange(SINGLE)
     rest = np.cumsum(counts[order[SINGLE:]])
@@ -196,22 +232,90 @@ def fit_attention(texts: list[np.ndarray], size: int, steps: int = 1500, batch:
         "hidden_bias": np.zeros(UNITS, np.float32), "out": normal(UNITS + 1, CLASSES) * np.float32(0.1),
     }
     weights["out"][-1] = np.sqrt(CLASSES * np.bincount(class_of, counts, CLASSES) / counts.sum())
-    model = AttentionModel(class_of, share, weights)
+    trainer = Trainer(AttentionModel(class_of, share, weights))
     if not texts:
-        return model
+        return trainer
     ids, lengths = np.concatenate(texts), np.array(list(map(len, texts)))
     classes = class_of[ids]
     before, (places, inside) = _preceding(classes, lengths), windows(lengths)
-    first, second = ({name: np.zeros_like(w) for name, w in weights.items()} for _ in range(2))
     for step in range(1, steps + 1):
         rows = random.integers(0, len(places), batch)
         place = np.where(inside[rows], places[rows], 0)
         rate = 0.01 * (1 - step / (steps + 1)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-        for name, slope in _slopes(model, before[place], classes[place], inside[rows]).items():
-            first[name] += 0.1 * (slope - first[name])
-            second[name] += 0.01 * (slope**2 - second[name])
-            weights[name] = (weights[name] - rate * first[name] / (np.sqrt(second[name]) + 1e-8)).astype(np.float32)
-    return model
+        trainer.step(before[place], classes[place], inside[rows], rate)
+    return trainer
+
+
+def count_subwords(texts: DataFrame, path: str) -> np.ndarray:
+    """How often each subword id and the end occur in all of ``texts`` (text)."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spell, words = speller(path), Counter()
+        counts = np.zeros(spell.end + 1, np.int64)
+
+        def spelled() -> None:
+            ids = [spell.words[word] for word in words]
+            times = np.repeat(np.fromiter(words.values(), np.int64, len(words)), [len(i) // 4 for i in ids])
+            np.add.at(counts, np.frombuffer(b"".join(ids), np.int32), times)
+            words.clear()
+
+        for batch in batches:
+            counts[spell.end] += batch.num_rows
+            for text in raw_texts_of(batch.column(0)):
+                words.update(text.lower().split())
+                if len(words) > 500_000:
+                    spelled()
+        spelled()
+        known = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(known), pa.array(counts[known])], names=["id", "n"])
+
+    each = map_batches(texts.select("text"), counted, "id bigint, n bigint")
+    rows = each.groupBy("id").agg(F.sum("n").alias("n")).toPandas()  # at most one row per vocabulary entry
+    counts = np.zeros(speller(path).end + 1, np.int64)
+    counts[rows["id"]] = rows["n"]
+    return counts
+
+
+def train_on_all(texts: DataFrame, trainer: Trainer, path: str, rounds: int = 4, rate: float = 0.002, batch: int = 64) -> None:
+    """Go on training with every row of ``texts`` (doc_id, text), each in one of the rounds.
+
+    In a round each partition trains from the same state; the states are then averaged,
+    weighted by what they were trained on.
+    """
+
+    def train_round(turn: int) -> None:
+        shared = texts.sparkSession.sparkContext.broadcast(trainer)
+
+        def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own, spell, random, seen = copy.deepcopy(shared.value), speller(path), np.random.default_rng(turn), 0
+            class_of = own.model.class_of.astype(np.uint8)
+            words = ChunkTable(lambda word: class_of[np.frombuffer(spell.words[word], np.int32)].tobytes())
+            end = class_of[spell.end :].tobytes()
+            for rows in batches:
+                for at in range(0, rows.num_rows, 1000):
+                    found = [b"".join(map(words.__getitem__, t.lower().split())) + end for t in raw_texts_of(rows.column(0).slice(at, 1000))]
+                    lengths = np.array(list(map(len, found)))
+                    classes = np.frombuffer(b"".join(found), np.uint8).astype(np.int64)
+                    before, (places, inside) = _preceding(classes, lengths), windows(lengths)
+                    for part in np.array_split(random.permutation(len(places)), -(-len(places) // batch)):
+                        place = np.where(inside[part], places[part], 0)
+                        own.step(before[place], classes[place], inside[part], rate * (1 - turn / rounds))
+                    seen += int(lengths.sum())
+            if seen:
+                yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([own.state().tobytes()])], names=["n", "state"])
+
+        rows = texts.filter(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == turn).select("text")
+        total, seen = 0.0, 0
+        # the states come one partition at a time, so the number of them doesn't matter
+        for row in materialize(map_batches(rows, trained, "n bigint, state binary"), "model_states").toLocalIterator():
+            total = total + row["n"] * np.frombuffer(row["state"], np.float32).astype(float)
+            seen += row["n"]
+        if seen:
+            trainer.restore(total / seen)
+        shared.unpersist()
+
+    for turn in range(rounds):
+        train_round(turn)
 
 
 def _score_blocks(docs: DataFrame, model: AttentionModel, path: str, block_words: int) -> DataFrame:
@@ -287,7 +391,7 @@ def _score_blocks(docs: DataFrame, model: AttentionModel, path: str, block_words
 
 
 def score_texts(
-    docs: DataFrame, model_path: str, sample_rows: int = 3000, block_words: int = 4_000_000, mixture: float = 0.5
+    docs: DataFrame, model_path: str, start_rows: int = 3000, block_words: int = 4_000_000, mixture: float = 0.5
 ) -> DataFrame:
     """Scores of all ``docs`` (doc_id, text, trains), learned from the rows where ``trains`` is true.
 
@@ -295,11 +399,14 @@ def score_texts(
     counts alone) and score (log10 by the mixture with the attention model).
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text", F.coalesce("trains", F.lit(False)).alias("trains"))
-    picked = docs.filter("trains").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    sample = docs.filter("trains").join(F.broadcast(picked.distinct()), "doc_id").select("doc_id", "text").toPandas()
+    training = docs.filter("trains").select("doc_id", "text")
+    picked = training.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(start_rows)
+    start = training.join(F.broadcast(picked.distinct()), "doc_id").toPandas()
     spell = speller(model_path)
-    texts = [spell.spell((text or "").encode().lower().split()) for text in sample.sort_values("doc_id")["text"]]
-    scored = _score_blocks(docs, fit_attention(texts, spell.end + 1), model_path, block_words)
+    texts = [spell.spell((text or "").encode().lower().split()) for text in start.sort_values("doc_id")["text"]]
+    trainer = fit_attention(texts, count_subwords(training, model_path))
+    train_on_all(training, trainer, model_path)
+    scored = _score_blocks(docs, trainer.model, model_path, block_words)
 
     tables = scored.filter("words is not null")
     asked = tables.select("block", "first", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "entry"))

@@ -120,6 +120,19 @@ def test_likelihoods_use_exact_counts_and_beat_them(spark, docs, tokenizer_file)
         assert row["base_score"] + len(own) * math.log10(0.5) - 0.01 <= row["score"] < 0
 
 
+def test_likelihood_model_learns_from_every_training_text(spark, tokenizer_file):
+    path, text = tokenizer_file("piece_bpe_32k.model"), "river stone light wood " * 20  # made up
+    table = spark.createDataFrame([(i, text) for i in range(200)], "doc_id bigint, text string").repartition(2)
+    ids = language_model.speller(path).spell(text.encode().split())
+    counts = language_model.count_subwords(table, path)
+    assert (counts == 200 * np.bincount(ids, minlength=len(counts))).all()
+    trainer = language_model.fit_attention([], counts)
+    score = lambda: trainer.model.log_probability(ids, np.array([len(ids)])).mean()
+    before = score()
+    language_model.train_on_all(table, trainer, path, rate=0.02, batch=4)
+    assert score() > before + 0.5
+
+
 def test_neighbours_recall_ties_and_odd_vectors(spark):
     points = np.random.default_rng(4).normal(size=(900, 8)).round(3).tolist()
     points[10:30] = [points[0]] * 20
