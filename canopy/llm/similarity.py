@@ -11,7 +11,8 @@ shingle left out.  Sets that meet under a key are candidates; none is missed.
 A group of copies never becomes all of its pairs.  Equal sets are one set.  Sets that meet
 are first compared with the smallest and the preceding one of their bucket.  Only pairs that
 these links leave apart are compared further, through parity bitmaps whose distance never
-exceeds the true difference.  Every remaining pair is verified on the shingle sets.
+exceeds the true difference.  For that a bucket is cut into blocks of bounded size, and each pair
+of blocks that holds different components is compared on its own.  Every remaining pair is verified on the shingle sets.
 
 Shingles are 64-bit hashes, so sets are exact but for hash collisions.
 
@@ -149,8 +150,24 @@ def _linked(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int
     return both.filter(100 * F.col("both") >= percent * (total - F.col("both"))).select("a", "b")
 
 
-def _apart_in_bucket(met: DataFrame, percent: int) -> DataFrame:
-    """Pairs of ``met`` (key, doc_id, label, size, bits) that share a key but no label and may link."""
+def block_pairs(named: DataFrame, block_docs: int) -> DataFrame:
+    """Deal the documents of each key in ``named`` (key, doc_id, label) to groups of at most two blocks.
+
+    Every two documents with a key but no label in common meet in one group (``pair``): on
+    different sides, or both on side 0 of a group that has no other.
+    """
+    in_order = F.row_number().over(Window.partitionBy("key").orderBy("label", "doc_id")) - 1
+    placed = materialize(named.withColumn("block", F.floor(in_order / block_docs)), "key_blocks")
+    blocks = placed.groupBy("key", "block").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+    others = blocks.select("key", F.col("block").alias("other"), F.col("low").alias("other_low"), F.col("high").alias("other_high"))
+    pairs = blocks.join(others, "key").filter("block <= other and least(low, other_low) < greatest(high, other_high)")
+    sides = F.when(F.col("block") == F.col("other"), F.array("block")).otherwise(F.array("block", "other"))
+    dealt = pairs.select("key", F.xxhash64("key", "block", "other").alias("pair"), F.posexplode(sides).alias("side", "block"))
+    return placed.join(dealt, ["key", "block"]).select("pair", "side", "doc_id", "label")
+
+
+def _apart_in_groups(met: DataFrame, percent: int) -> DataFrame:
+    """Pairs of ``met`` (pair, side, doc_id, label, size, bits) that meet in a group, share no label and may link."""
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -159,7 +176,7 @@ def _apart_in_bucket(met: DataFrame, percent: int) -> DataFrame:
             keys = batch.column(0).to_numpy()
             if keys[0] != keys[-1] or held[0].column(0)[0].as_py() != int(keys[-1]):
                 table = pa.Table.from_batches(held).combine_chunks()
-                whole = int(np.searchsorted(table["key"].to_numpy(), keys[-1]))
+                whole = int(np.searchsorted(table["pair"].to_numpy(), keys[-1]))
                 yield from pairs_of(table.slice(0, whole))
                 held = table.slice(whole).to_batches()
         if held:
@@ -168,13 +185,15 @@ def _apart_in_bucket(met: DataFrame, percent: int) -> DataFrame:
     def pairs_of(table: pa.Table) -> Iterator[pa.RecordBatch]:
         if not table.num_rows:
             return
-        keys, ids, labels, sizes = (table[c].to_numpy() for c in ("key", "doc_id", "label", "size"))
+        keys, ids, labels, sizes = (table[c].to_numpy() for c in ("pair", "doc_id", "label", "size"))
+        sides = table["side"].to_numpy()
         bits = table["bits"].combine_chunks().flatten().to_numpy().reshape(-1, _BITMAP_WORDS)
         starts = np.flatnonzero(np.diff(keys, prepend=keys[0] - 1 if keys[0] > 0 else keys[0] + 1))
         a, b = [], []
         for begin, end in zip(starts, np.append(starts[1:], len(keys))):
-            for at in range(begin, end, 256):
-                rows, others = slice(at, min(at + 256, end)), slice(at, end)
+            middle = end - np.count_nonzero(sides[begin:end])
+            for at in range(begin, middle, 256):
+                rows, others = slice(at, min(at + 256, middle)), slice(at if middle == end else middle, end)
                 total = sizes[rows, None] + sizes[others]
                 apart = np.zeros(total.shape, np.int64)
                 for word in bits.T:
@@ -187,7 +206,7 @@ def _apart_in_bucket(met: DataFrame, percent: int) -> DataFrame:
         pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1)
         yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
 
-    rows = met.select("key", "doc_id", "label", "size", "bits").repartition("key").sortWithinPartitions("key")
+    rows = met.select("pair", "doc_id", "label", "size", "bits", "side").repartition("pair").sortWithinPartitions("pair", "side")
     return map_batches(rows, compared, "a bigint, b bigint").distinct()
 
 
@@ -211,11 +230,12 @@ def connected_components(links: DataFrame) -> DataFrame:
             return labels.drop("moved")
 
 
-def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, block_docs: int = 4096) -> DataFrame:
     """One row per document of ``docs`` (doc_id, text): doc_id, n_shingles and component_id.
 
     ``component_id`` is the smallest ``doc_id`` that can be reached over links, where a link
     needs a Jaccard similarity of ``percent`` / 100 or more on shingles of ``words`` words.
+    ``block_docs`` bounds how many documents of a bucket are compared with as many others at a time.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text").filter(F.col("doc_id").isNotNull())
     index = _index_documents(docs, words, percent)
@@ -243,8 +263,9 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     labelled = sketches.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
     named = met.select("key", "doc_id").join(labelled.select("doc_id", "label"), "doc_id")
     mixed = named.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high")
-    rest = named.join(mixed.select("key"), "key", "left_semi").select("key", "doc_id").join(labelled, "doc_id")
-    more = materialize(_linked(_apart_in_bucket(rest, percent), sketches, sets, percent), "far_links")
+    rest = block_pairs(named.join(mixed.select("key"), "key", "left_semi").select("key", "doc_id", "label"), block_docs)
+    rest = rest.join(sketches, "doc_id")
+    more = materialize(_linked(_apart_in_groups(rest, percent), sketches, sets, percent), "far_links")
     if not more.isEmpty():
         labels = connected_components(links.unionByName(more))
 

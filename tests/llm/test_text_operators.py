@@ -44,6 +44,29 @@ def test_similar_documents_equal_brute_force(spark, words, percent):
     assert similarity.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_large_buckets_are_compared_in_bounded_groups(spark):
+    labels = [0] * 9 + [9, 10, 10, 12, 13]
+    named = spark.createDataFrame([(7, i, label) for i, label in enumerate(labels)], "key bigint, doc_id bigint, label bigint")
+    groups = {}
+    for row in similarity.block_pairs(named, 3).collect():
+        groups.setdefault(row["pair"], []).append((row["side"], row["doc_id"]))
+    assert max(map(len, groups.values())) <= 6
+    met = Counter()
+    for group in groups.values():
+        alone = not any(side for side, _ in group)
+        met.update(tuple(sorted((a, b))) for (s, a), (t, b) in itertools.combinations(group, 2) if alone or s != t)
+    apart = {(a, b) for a, b in itertools.combinations(range(len(labels)), 2) if labels[a] != labels[b]}
+    assert apart <= set(met) and set(met.values()) == {1}
+    assert not any(a < b < 9 for a, b in met if b < 6)  # blocks of one component aren't compared
+
+    # made up: all share a long passage; of every ten, those five apart are near copies
+    passage = " ".join(f"p{i}" for i in range(60))
+    texts = [f"{passage} " + " ".join(f"d{i % 5}x{i // 10}n{j}" for j in range(60)) + f" end{i}" for i in range(40)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r["doc_id"]: r["component_id"] for r in similarity.similar_documents(table, 4, 85, block_docs=3).collect()}
+    assert found == {i: i // 10 * 10 + i % 5 for i in range(40)}
+
+
 def kept_lines(docs, index):
     return {r["doc_id"]: (r["text"], r["n_dropped"]) for r in line_dedup.drop_repeated_lines(docs, index).collect()}
 
