@@ -32,7 +32,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop lines that an earlier document holds, and documents of which nothing else is left."""
     kept = line_dedup.drop_repeated_lines(docs, line_dedup.build_index(docs))
-    kept = kept.filter((F.col("n_dropped") == 0) | (F.length(F.trim("text")) > 0))
+    kept = kept.filter((F.col("n_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     length = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return kept.withColumn("n_chars", length.cast("bigint")).select(*docs.columns)
 

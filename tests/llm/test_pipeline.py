@@ -30,3 +30,11 @@ def test_stages_keep_clean_documents(spark, tmp_path):
     empty = left.limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, str(tmp_path)).count() == 0
+
+
+def test_copies_of_which_only_blank_lines_are_left_go(spark):
+    text = "a first paragraph of some words\n\n \t\r\na second paragraph of some words\n"  # made up
+    rows = [(0, text, len(text)), (1, text, len(text)), (2, f"{text}\nown line", len(text) + 9)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, n_chars bigint")
+    kept = {r["doc_id"]: r["text"] for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
+    assert set(kept) == {0, 2} and kept[0] == text and kept[2].strip() == "own line"
