@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopy.llm import (
+    clustering,
+    exact_search,
     language_model,
     line_dedup,
     neighbours,
@@ -16,8 +20,9 @@ from canopy.llm import (
     sentence_pieces,
     similarity,
     token_store,
+    vector_codes,
 )
-from canopy.session import new_run_dir
+from canopy.session import materialize, new_run_dir
 
 
 def _vocabulary_file(name: str) -> str:
@@ -100,3 +105,44 @@ def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def highest_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five other vectors with the highest inner product with every fiftieth one, exactly."""
+    points = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    found = exact_search.highest_products(points, points.filter("vec_id % 50 = 0"), k=5, scale=256)
+    return found.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
+
+
+def _decimals(values: np.ndarray) -> str:
+    return ",".join(map(str, values.ravel().tolist()))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of every vector, with the inertia of its cluster and of all, and a digest of its centroid."""
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    assigned, centroids = clustering.cluster_vectors(vectors, k=8, rounds=10, dimensions=64, scale=1024)
+    assigned = materialize(assigned, "clusters")
+    inertia = {row["cluster"]: row["inertia"] for row in assigned.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    digests = [hashlib.sha256(_decimals(centroid).encode()).hexdigest() for centroid in centroids]
+    rows = [(cluster, inertia[cluster], sum(inertia.values()), digests[cluster]) for cluster in sorted(inertia)]
+    summary = spark.createDataFrame(rows, "cluster int, cluster_inertia bigint, inertia bigint, centroid_sha256 string")
+    # one row per cluster
+    joined = assigned.join(F.broadcast(summary), "cluster")
+    return joined.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compressed code and error of every vector, the error of its label, and a digest of the codebooks."""
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    compressed, books = vector_codes.compress_vectors(vectors, parts=8, entries=16, rounds=6, scale=4096)
+    coded = materialize(compressed, "vector_codes").withColumnRenamed("label", "of_label")
+    errors = coded.groupBy(F.col("of_label").alias("label")).agg(F.sum("error").alias("label_error"))
+    digits = F.transform("codes", lambda code: F.lpad(F.lower(F.hex(code)), 2, "0"))
+    return coded.join(errors, F.col("of_label").eqNullSafe(F.col("label"))).select(
+        "vec_id",
+        F.array_join(digits, "").alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(_decimals(books).encode()).hexdigest()).alias("codebooks_sha256"),
+    )
