@@ -3,9 +3,9 @@
 Every shard of vectors keeps, for each dimension, its postings cut into segments of nearly
 equal components.  For a query, segments are processed from the highest possible contribution
 (impact) downwards, whatever their dimension, and add it to an accumulator per vector.  What a
-vector has not collected yet is at most the next impact, once for each dimension still open, so
-after each step most vectors are proven to lie below the best scores known.  When few possible
-members are left, their scores are computed exactly.  The result is always the true one.
+vector has not collected yet is at most the next impact, once per dimension, so after some steps
+most vectors are proven to lie below the best scores known.  When few possible members are left,
+their scores are computed exactly.  The result is always the true one.
 
 Defined results: vectors that are null or hold a null or non-finite component take no part;
 only vectors of the query's length are its candidates; equal scores go to the smaller id; of rows
@@ -26,8 +26,12 @@ from canopy.llm.integer_vectors import integer_vectors, rows_of
 
 #: Components in one segment differ by less than this.
 IMPACT_STEP = 8
-#: A step processes one in STEPS of all postings; fewer possible members than one in STEPS are scored.
-STEPS = 32
+#: For each of the k results, so many promising vectors are scored after a step to raise the score to beat.
+LEADERS = 16
+#: A step processes one in STEPS of all postings.
+STEPS = 8
+#: Once no larger share of the vectors can be members, scoring them costs less than another step.
+SCORED = 0.4
 
 
 class ImpactIndex:
@@ -55,18 +59,16 @@ class ImpactIndex:
         begins, ends, impact = self.begins[order], self.ends[order], impact[order]
         processed = np.cumsum(ends - begins)
         other = self.ids != query_id
-        collected, seen = np.zeros(len(self.ids)), np.zeros(len(self.ids), np.int64)
+        collected = np.zeros(len(self.ids))
         members, known, at = np.flatnonzero(other), -np.inf, 0
-        while at < len(order) and len(members) > max(k, len(self.ids) // STEPS):
+        while at < len(order) and len(members) > max(k, SCORED * len(self.ids)):
             end = int(np.searchsorted(processed, (processed[at - 1] if at else 0) + len(self.postings) / STEPS)) + 1
             found = np.concatenate([self.postings[a:b] for a, b in zip(begins[at:end].tolist(), ends[at:end].tolist())])
             collected += np.bincount(found, np.repeat(impact[at:end], (ends - begins)[at:end]), len(other))
-            seen += np.bincount(found, minlength=len(other))
             at = min(end, len(order))
-            following = impact[at] if at < len(order) else 0
-            highest = collected + (len(query) - seen) * following
-            leaders = members[np.argpartition(-highest[members], k)[:k]]
-            known = max(known, (self.values[leaders] @ query).min())
+            highest = collected + (len(query) * max(0, impact[at]) if at < len(order) else 0)
+            leaders = members[np.argpartition(-highest[members], min(LEADERS * k, len(members) - 1))[: LEADERS * k]]
+            known = max(known, np.partition(self.values[leaders] @ query, -k)[-k])
             members = members[highest[members] >= known]
         scores = self.values[members] @ query
         best = np.lexsort((self.ids[members], -scores))[:k]
