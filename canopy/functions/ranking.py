@@ -94,3 +94,27 @@ def with_range_position(df: DataFrame, groups: Sequence[str], order_by: Sequence
     inner = Window.partitionBy(*groups, "_range").orderBy(*order_by)
     ranked = written.withColumn("_rank", F.row_number().over(inner)).join(offsets, [*groups, "_range"])
     return ranked.withColumn(name, (F.col("_offset") + F.col("_rank") - 1).cast("bigint")).drop("_range", "_rank", "_offset")
+
+
+def with_following(df: DataFrame, key: str, columns: Sequence[str], buckets: int | None = None) -> DataFrame:
+    """Add ``next_<column>`` for each of ``columns``: its value in the row with the next smaller ``key``.
+
+    The row with the smallest key gets the values of the row with the largest.  ``key`` is an integer;
+    a null counts as the smallest.  Rows that share a key follow each other in the order of ``columns``.
+
+    Rows are shuffled once, into buckets of neighbouring keys.  The first row of each bucket also visits
+    the bucket before it, so that no bucket needs to look into another.
+    """
+    order = F.coalesce(F.col(key).cast("bigint"), F.lit(-(2**63)))
+    tagged = df.withColumn("_bucket", _bucket_of(order, _bounds(df, order, buckets or default_buckets(df))))
+    firsts = sorted(tagged.groupBy("_bucket").agg(F.max(order).alias("first")).collect())  # one row per bucket
+    visits = [(row["first"], firsts[(i + 1) % len(firsts)]["_bucket"]) for i, row in enumerate(firsts)]
+    visits = df.sparkSession.createDataFrame(visits, "_first bigint, _visited int")
+    placed = tagged.join(F.broadcast(visits), order == F.col("_first"), "left")
+    host = F.struct(F.lit(False).alias("visits"), F.col("_bucket").alias("bucket"))
+    guest = F.when(F.col("_visited").isNotNull(), F.struct(F.lit(True).alias("visits"), F.col("_visited").alias("bucket")))
+    placed = placed.withColumn("_place", F.explode(F.array_compact(F.array(host, guest))))
+    placed = placed.withColumns({"_bucket": F.col("_place.bucket"), "_visits": F.col("_place.visits")})
+    following = Window.partitionBy("_bucket").orderBy("_visits", F.desc(order), *columns)
+    placed = placed.withColumns({f"next_{column}": F.lead(column).over(following) for column in columns})
+    return placed.filter(~F.col("_visits")).select(*df.columns, *[f"next_{column}" for column in columns])
