@@ -34,14 +34,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from canopy.llm.arrow import map_batches, raw_texts_of
-from canopy.llm.vocabulary import ChunkTable
 from canopy.session import materialize
 
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 _BITMAP_WORDS = 16
 
-_word_hashes = ChunkTable(xxhash.xxh3_64_intdigest)
-
 
 def _mixed(x: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each integer."""
@@ -53,7 +50,7 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 def shingle_set(text: bytes, words: int) -> np.ndarray:
     """Distinct hashes of all runs of ``words`` words, ascending."""
     found = text.lower().split()
-    hashes = np.fromiter(map(_word_hashes.__getitem__, found), np.uint64, len(found))
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
     n = min(words, len(hashes))
     shingles = np.zeros(len(hashes) - n + 1 if n else 0, np.uint64)
     for i in range(n):

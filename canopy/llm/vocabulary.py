@@ -13,6 +13,8 @@ import functools
 import os
 import re
 import string
+import sys
+import weakref
 from array import array
 from collections.abc import Callable
 
@@ -23,21 +25,40 @@ _WORD_END = re.compile(r"(?<=\S)(?=[ \n])")
 _PLAIN_END = "ɐ"
 
 
+#: Bytes that the chunk tables of one Python process may hold together.
+TABLE_BYTES = 128 << 20
+_tables: weakref.WeakValueDictionary[int, ChunkTable] = weakref.WeakValueDictionary()
+
+
 class ChunkTable(dict):
-    """Remembers the value of each distinct chunk, up to ``limit`` of them."""
+    """Remembers the value of each distinct chunk.
 
-    def __init__(self, value_of: Callable[[str], object], limit: int = 1_000_000, longest: int = 48):
+    All tables of a process share ``TABLE_BYTES``, as a Python worker goes from task to task and keeps its
+    tables.  Once they are used up, the other tables are emptied, or this one if it holds most of them.
+    """
+
+    def __init__(self, value_of: Callable[[str], object], longest: int = 48):
         super().__init__()
-        self.value_of, self.limit, self.longest = value_of, limit, longest
+        self.value_of, self.longest, self.held = value_of, longest, 0
+        _tables[id(self)] = self
 
     def __missing__(self, chunk: str) -> object:
         value = self.value_of(chunk)
         if len(chunk) <= self.longest:
-            if len(self) >= self.limit:
-                self.clear()
+            parts = value if isinstance(value, tuple) else (value,)
+            # a slot of the table takes about 100 bytes
+            self.held += 100 + sys.getsizeof(chunk) + sum(map(sys.getsizeof, parts))
+            if self.held > TABLE_BYTES // 16 and sum(table.held for table in _tables.values()) > TABLE_BYTES:
+                for table in list(_tables.values()):
+                    if table is not self or self.held > TABLE_BYTES // 2:
+                        table.empty()
             self[chunk] = value
         return value
 
+    def empty(self) -> None:
+        self.clear()
+        self.held = 0
+
 
 class WideSpace(ValueError):
     """White space follows the space before a chunk: cutting there could change the ids."""
