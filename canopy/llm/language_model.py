@@ -56,6 +56,7 @@ class Speller:
         self.model = sentencepiece.SentencePieceProcessor(model_file=path)
         self.end = self.model.get_piece_size()
         self.words = ChunkTable(self._word)
+        self.starts = np.array([self.model.id_to_piece(i).startswith("▁") for i in range(self.end)] + [True])
 
     def _word(self, word: bytes) -> bytes:
         ids = self.model.encode(word.decode().replace("▁", "_"))
@@ -98,11 +99,15 @@ def windows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class AttentionModel:
-    """One causal attention layer over subword classes, and the subwords' shares in their class."""
+    """One causal attention layer over subword classes, and the subwords' shares in their class.
+
+    ``starts`` marks the subwords that begin a word, and the end of a text.
+    """
 
     class_of: np.ndarray
     share: np.ndarray
     weights: dict[str, np.ndarray]
+    starts: np.ndarray
 
     def forward(self, classes: np.ndarray, inside: np.ndarray) -> dict[str, np.ndarray]:
         """All layers' outputs for windows of preceding classes; ``inside`` marks real places."""
@@ -123,11 +128,13 @@ class AttentionModel:
         np.maximum(state @ w["hidden"] + w["hidden_bias"], 0, out=units[:, :-1])
         return {"x": x, "q": q, "k": k, "v": v, "match": match, "focus": focus, "total": total, "state": state, "units": units}
 
-    def log_probability(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Natural log probability of each id in texts of the given lengths, joined."""
-        found = self.share[ids]
+    def log_probability(self, ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each id in texts of the given lengths, joined: its natural log probability, and that of any start of a word there."""
+        found, starting = self.share[ids], np.ones(len(ids), np.float32)
+        begun = np.bincount(self.class_of, self.share * self.starts, CLASSES).astype(np.float32)
         out = np.ascontiguousarray(self.weights["out"].T)
         squares = self.weights["out"] @ out  # gives the sum over all classes without visiting them
+        begun_squares = self.weights["out"] * begun @ out
         classes = self.class_of[ids]
         before = _preceding(classes, lengths)
         places, inside = windows(lengths)
@@ -137,8 +144,24 @@ class AttentionModel:
             units = self.forward(before[np.where(real, place, 0)], real)["units"][scored]
             target = place[:, CONTEXT:].ravel()[scored]
             chosen = np.einsum("nu,nu->n", units, out[classes[target]]) ** 2 + _FLOOR
-            found[target] *= chosen / (np.einsum("nu,nu->n", units @ squares, units) + CLASSES * _FLOOR)
-        return np.log(found)
+            total = np.einsum("nu,nu->n", units @ squares, units) + CLASSES * _FLOOR
+            found[target] *= chosen / total
+            starting[target] = (np.einsum("nu,nu->n", units @ begun_squares, units) + begun.sum() * _FLOOR) / total
+        return np.log(found), np.log(starting)
+
+    def word_log_probability(self, ids: np.ndarray, pieces: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Log10 probability of each word (or end) after those before it.
+
+        ``pieces`` has the number of ids of each word, ``words`` the number of words of each text with its end.
+        A word is its subwords and the chance that another word, or the end, follows rather than
+        more of the same word; as a word is sure to start, its first subword is one of those that can.
+        """
+        firsts, ends = np.cumsum(pieces) - pieces, np.cumsum(words)
+        found, starting = self.log_probability(ids, np.add.reduceat(pieces, ends - words))
+        starting = starting[firsts]
+        following = np.append(starting[1:], 0)
+        following[ends - 1] = 0
+        return (np.add.reduceat(found, firsts) - starting + following) / np.log(10)
 
 
 def _preceding(classes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -211,7 +234,7 @@ class Trainer:
                 at += size
 
 
-def fit_attention(texts: list[np.ndarray], counts: np.ndarray, steps: int = 1500, batch: int = 64) -> Trainer:
+def fit_attention(texts: list[np.ndarray], counts: np.ndarray, starts: np.ndarray, steps: int = 1500, batch: int = 64) -> Trainer:
     """Fit on the subword ids of ``texts``; ``counts`` has all training texts' ids, the last of which ends a text."""
     size = len(counts)
     counts = counts + 0.05
@@ -232,7 +255,7 @@ def fit_attention(texts: list[np.ndarray], counts: np.ndarray, steps: int = 1500
         "hidden_bias": np.zeros(UNITS, np.float32), "out": normal(UNITS + 1, CLASSES) * np.float32(0.1),
     }
     weights["out"][-1] = np.sqrt(CLASSES * np.bincount(class_of, counts, CLASSES) / counts.sum())
-    trainer = Trainer(AttentionModel(class_of, share, weights))
+    trainer = Trainer(AttentionModel(class_of, share, weights, starts))
     if not texts:
         return trainer
     ids, lengths = np.concatenate(texts), np.array(list(map(len, texts)))
@@ -348,8 +371,9 @@ def _score_blocks(docs: DataFrame, model: AttentionModel, path: str, block_words
             firsts = np.cumsum(of_word) - of_word
             places = np.repeat((np.cumsum(sizes) - sizes)[codes] - firsts, of_word)
             places += np.arange(len(places))
-            values = model.log_probability(ids[places], np.add.reduceat(of_word, ends - lengths))
-            values = (np.add.reduceat(values, firsts) / np.log(10)).astype(np.float16)
+            exact = model.word_log_probability(ids[places], of_word, lengths)
+            values = exact.astype(np.float16)  # rounded down, so that probabilities never add up to more than 1
+            values = np.where(values > exact, np.nextafter(values, np.float16(-np.inf)), values)
             for doc_id, n, end in zip(doc_ids, lengths.tolist(), ends.tolist()):
                 rows.append((doc_id, n, codes[end - n : end].astype("<u4").tobytes(), values[end - n : end].tobytes()))
 
@@ -404,7 +428,7 @@ def score_texts(
     start = training.join(F.broadcast(picked.distinct()), "doc_id").toPandas()
     spell = speller(model_path)
     texts = [spell.spell((text or "").encode().lower().split()) for text in start.sort_values("doc_id")["text"]]
-    trainer = fit_attention(texts, count_subwords(training, model_path))
+    trainer = fit_attention(texts, count_subwords(training, model_path), spell.starts)
     train_on_all(training, trainer, model_path)
     scored = _score_blocks(docs, trainer.model, model_path, block_words)
 
@@ -438,11 +462,14 @@ def score_texts(
                 out = []
                 for doc_id, n, codes, spelled in zip(*(part.column(i).to_pylist() for i in range(3, 7))):
                     codes = np.frombuffer(codes, "<u4")
-                    base, other = base_of[codes], np.frombuffer(spelled, np.float16).astype(float)
+                    known, other = counts[codes] > 0, np.frombuffer(spelled, np.float16).astype(float)
+                    base = base_of[codes]
+                    base_score = float(base.sum())
+                    base = np.where(known, base, base + other)  # unknown words share one count by their spelling
                     high, low = np.maximum(base, other), np.minimum(base, other)
                     share = np.where(base >= other, mixture, 1 - mixture)
                     both = high + np.log10(share + (1 - share) * 10 ** (low - high))
-                    out.append((doc_id, n, int((counts[codes] > 0).sum()), float(base.sum()), float(both.sum())))
+                    out.append((doc_id, n, int(known.sum()), base_score, float(both.sum())))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], names=results)
 
     results = ["doc_id", "n_tokens", "n_known", "base_score", "score"]

@@ -161,7 +161,8 @@ def build_filters(repeated: DataFrame, shards: int) -> DataFrame:
 def update_filters(filters: DataFrame, added: DataFrame, removed: DataFrame, shards: int) -> DataFrame:
     """Insert newly repeated keys into the filters and delete those that repeat no more.
 
-    ``shards`` bounds what one task holds: the repeated keys of one shard.
+    ``shards`` bounds what one task holds: the repeated keys of one shard.  A filter that has no room
+    for its new keys becomes null.
     """
 
     def change(shard: tuple, old: pa.Table, keys: pa.Table) -> pa.Table:
@@ -170,10 +171,10 @@ def update_filters(filters: DataFrame, added: DataFrame, removed: DataFrame, sha
             changed = CuckooFilter.from_bytes(old["filter"][0].as_py())
             changed.delete(values[~adds])
             if not changed.insert(values[adds]):
-                raise ValueError(f"the filter of shard {shard[0]} is full; build the filters again with more shards")
+                changed = None
         else:
             changed = CuckooFilter.holding(values[adds])
-        return pa.table({"shard": pa.array([shard[0].as_py()], pa.int32()), "filter": [changed.to_bytes()]})
+        return pa.table({"shard": pa.array([shard[0].as_py()], pa.int32()), "filter": pa.array([changed and changed.to_bytes()], pa.binary())})
 
     keys = added.select("key_a", _shard(shards), F.lit(True).alias("adds")).unionByName(
         removed.select("key_a", _shard(shards), F.lit(False).alias("adds"))
@@ -191,7 +192,12 @@ def _changed(index: LineIndex, references: DataFrame) -> LineIndex:
     before, after = repeated_keys(index.references), repeated_keys(references)
     keys = ["key_a", "key_b"]
     added, removed = after.join(before, keys, "left_anti"), before.join(after, keys, "left_anti")
-    return LineIndex(references, update_filters(index.filters, added, removed, index.shards), index.shards)
+    filters = materialize(update_filters(index.filters, added, removed, index.shards), "line_filters")
+    # filters without room are built anew, in the right size, from the exact table
+    full = F.broadcast(filters.filter("filter is null").select("shard"))
+    again = after.withColumn("_shard", _shard(index.shards)).join(full, F.col("_shard") == F.col("shard"), "left_semi")
+    filters = filters.dropna(subset=["filter"]).unionByName(build_filters(again.drop("_shard"), index.shards))
+    return LineIndex(references, filters, index.shards)
 
 
 def insert_documents(index: LineIndex, docs: DataFrame, min_chars: int = 10) -> LineIndex:
@@ -253,13 +259,18 @@ def _without(lines: Column, dropped: Column) -> Column:
 
 
 def drop_repeated_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
-    """``docs`` without lines that an earlier document holds, with n_lines and n_dropped."""
-    dropped = repeated_lines(index).groupBy("doc_id", "row_key").agg(F.array_sort(F.collect_set("line")).alias("_dropped"))
-    keyed = docs.withColumn("row_key", F.xxhash64("text"))
-    both = keyed.join(dropped, ["doc_id", "row_key"], "left").withColumn("_lines", text_lines(F.col("text")))
-    kept = F.array_join(_without(F.col("_lines"), F.col("_dropped")), "\n")
-    return both.select(
-        *[F.when(F.col("_dropped").isNull(), F.col(c)).otherwise(kept).alias(c) if c == "text" else c for c in docs.columns],
-        F.size("_lines").cast("bigint").alias("n_lines"),
-        F.coalesce(F.size("_dropped"), F.lit(0)).cast("bigint").alias("n_dropped"),
+    """``docs`` without lines that an earlier document holds, with n_lines and n_dropped.
+
+    Other columns pass through, except for columns of ``docs`` that have the names of these two.
+    """
+    dropped = repeated_lines(index).groupBy("doc_id", "row_key").agg(F.array_sort(F.collect_set("line")).alias("dropped"))
+    row = F.struct(*[column for column in docs.columns if column not in ("n_lines", "n_dropped")])
+    keyed = docs.select(row.alias("row"), "doc_id", F.xxhash64("text").alias("row_key"))
+    both = keyed.join(dropped, ["doc_id", "row_key"], "left").withColumn("lines", text_lines(F.col("row.text")))
+    kept = F.array_join(_without(F.col("lines"), F.col("dropped")), "\n")
+    text = F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(kept)
+    return both.withColumn("row", F.col("row").withField("text", text)).select(
+        "row.*",
+        F.size("lines").cast("bigint").alias("n_lines"),
+        F.coalesce(F.size("dropped"), F.lit(0)).cast("bigint").alias("n_dropped"),
     )

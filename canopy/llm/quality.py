@@ -173,7 +173,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 8000, uni
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``docs`` with ``score``: the probability that a text is of good quality."""
+    """``docs`` with ``score``: the probability that a text is of good quality.
+
+    Other columns pass through; a column that is already named ``score`` is replaced.
+    """
+    docs = docs.drop("score")
     place = docs.columns.index("text")
     context = docs.sparkSession.sparkContext
     shared = context.broadcast(model)  # SLOTS + SHAPES vectors at any scale

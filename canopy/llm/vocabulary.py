@@ -3,8 +3,8 @@
 Neither a byte-level nor a word-end vocabulary ever joins characters across a
 space that follows a word.  A text can therefore be cut there, and each distinct
 chunk needs to be segmented only once per Python worker.  The ids are exactly
-those that the ``tokenizers`` library gives for the whole text; strings of special
-tokens inside a text count as ordinary text.
+those that the ``tokenizers`` library gives for the whole text; a text that holds the
+string of a special token goes through the library as a whole.
 """
 
 from __future__ import annotations
@@ -86,7 +86,7 @@ class Vocabulary:
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.specials = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.segment = self.tokenizer.model.tokenize
         self.letters = byte_letters()
         self.drops_space = bool(self.tokenizer.model.end_of_word_suffix)
@@ -133,6 +133,8 @@ class Vocabulary:
 
     def encode(self, text: str) -> bytes:
         """Packed ids of the whole text."""
+        if any(special in text for special in self.specials):
+            return self._whole(text)
         # a line end between two visible characters is a token of its own, or none at all
         first, space, rest = text.replace("\n", " \n").partition(" ")
         if not space:

@@ -14,7 +14,7 @@ def test_stages_keep_clean_documents(spark, tmp_path):
     near = clean[0] + " more"
     texts = [*clean, near, f"{clean[1]}\nown line here", *poor, None, ""]
     rows = [(i, text, "en", "web", len(text or "")) for i, text in enumerate(texts)]
-    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, score string, row_key string, n_chars bigint")
     labels = spark.createDataFrame([(i, int(not 42 <= i < 62), 0) for i in range(62)], "doc_id bigint, quality int, toxic int")
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     labels.write.parquet(str(tmp_path / "labels.parquet"))

@@ -83,6 +83,21 @@ def test_repeated_lines_go_and_come_back(spark, docs):
     assert kept_lines(docs, again) == kept
 
 
+def test_a_full_filter_is_built_anew(spark):
+    lines = lambda n, start: [(start + i, "\n".join(f"made up line {j:06}" for j in range(i % 2, n, 1 + i % 2))) for i in range(2)]
+    few, many = (spark.createDataFrame(lines(n, start), "doc_id bigint, text string") for n, start in ((20, 0), (900, 2)))
+    index = line_dedup.insert_documents(line_dedup.build_index(few, shards=2), many)
+    both = few.union(many)
+    assert kept_lines(both, index) == kept_lines(both, line_dedup.build_index(both, shards=2))
+
+
+def test_columns_named_like_results_pass_through_or_are_replaced(spark):
+    text = "a made up line\nanother made up line"
+    rows = spark.createDataFrame([(i, text, "k", "l", 7) for i in range(2)], "doc_id int, text string, row_key string, lines string, n_dropped int")
+    kept = line_dedup.drop_repeated_lines(rows, line_dedup.build_index(rows)).orderBy("doc_id")
+    assert [tuple(r) for r in kept.collect()] == [(0, text, "k", "l", 2, 0), (1, "", "k", "l", 2, 2)]
+
+
 def test_cuckoo_filter_has_no_false_negatives():
     keys = np.random.default_rng(1).integers(-(2**63), 2**63 - 1, 3000)
     held = line_dedup.CuckooFilter.holding(keys[:2000])
@@ -140,7 +155,25 @@ def test_likelihoods_use_exact_counts_and_beat_them(spark, docs, tokenizer_file)
         own = words[row["doc_id"]]
         assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (len(own), sum(w in counts for w in own), n)
         assert row["base_score"] == pytest.approx(sum(math.log10(counts[w] + 0.5) - whole for w in own))
-        assert row["base_score"] + len(own) * math.log10(0.5) - 0.01 <= row["score"] < 0
+        assert row["score"] < 0
+        if row["n_known"] == len(own):
+            assert row["base_score"] + len(own) * math.log10(0.5) - 0.01 <= row["score"]
+
+
+def test_word_probabilities_add_up_to_at_most_one(tokenizer_file):
+    spell = language_model.speller(tokenizer_file("piece_bpe_32k.model"))
+    plain = [spell.model.id_to_piece(i)[1:] for i in range(spell.end) if spell.starts[i]]
+    words = sorted({w.encode() for w in plain if w} | {f"{a}{b}".encode() for a, b in zip(plain[:3000], plain[3000:])})
+    before = b"the river and the stone".split()
+    counts = np.random.default_rng(0).integers(0, 1000, spell.end + 1)
+    model = language_model.fit_attention([spell.spell(before * 9)] * 70, counts, spell.starts, steps=60).model
+    texts = [[*before, word] for word in words] + [before]
+    ids = np.concatenate([spell.spell(text) for text in texts])
+    pieces = np.concatenate([[*(len(spell.words[word]) // 4 for word in text), 1] for text in texts])
+    lengths = np.array([len(text) + 1 for text in texts])
+    found = 10 ** model.word_log_probability(ids, pieces, lengths)
+    total = found[np.cumsum(lengths)[:-1] - 2].sum() + found[-1]
+    assert 0.2 < total <= 1
 
 
 def test_likelihood_model_learns_from_every_training_text(spark, tokenizer_file):
@@ -149,8 +182,8 @@ def test_likelihood_model_learns_from_every_training_text(spark, tokenizer_file)
     ids = language_model.speller(path).spell(text.encode().split())
     counts = language_model.count_subwords(table, path)
     assert (counts == 200 * np.bincount(ids, minlength=len(counts))).all()
-    trainer = language_model.fit_attention([], counts)
-    score = lambda: trainer.model.log_probability(ids, np.array([len(ids)])).mean()
+    trainer = language_model.fit_attention([], counts, language_model.speller(path).starts)
+    score = lambda: trainer.model.log_probability(ids, np.array([len(ids)]))[0].mean()
     before = score()
     language_model.train_on_all(table, trainer, path, rate=0.02, batch=4)
     assert score() > before + 0.5

@@ -17,7 +17,6 @@ from .conftest import TEXTS
 
 def whole_ids(path, text):
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
