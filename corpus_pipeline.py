@@ -21,20 +21,32 @@ from canopy.llm import line_dedup, packing, quality, similarity
 from canopy.session import materialize
 
 
+def _with_others_aside(docs: DataFrame) -> DataFrame:
+    """doc_id, text and one column of all others, so that none can clash with those of an operator."""
+    others = [column for column in docs.columns if column not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(True).alias("kept"), *others).alias("others"))
+
+
+def _with_others_back(docs: DataFrame, columns: list[str]) -> DataFrame:
+    return docs.select(*[column if column in ("doc_id", "text") else F.col("others")[column].alias(column) for column in columns])
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the classifier, learned from the label table, finds poor."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
     labelled = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    scored = quality.score_quality(docs, quality.fit_quality(labelled, labels))
-    return scored.filter("score >= 0.5").drop("score")
+    scored = quality.score_quality(_with_others_aside(docs), quality.fit_quality(labelled, labels))
+    return _with_others_back(scored.filter("score >= 0.5"), docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop lines that an earlier document holds, and documents of which nothing else is left."""
-    kept = line_dedup.drop_repeated_lines(docs, line_dedup.build_index(docs))
+    kept = line_dedup.drop_repeated_lines(_with_others_aside(docs), line_dedup.build_index(docs))
     kept = kept.filter((F.col("n_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    length = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return kept.withColumn("n_chars", length.cast("bigint")).select(*docs.columns)
+    if "n_chars" in docs.columns:
+        length = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("others.n_chars"))
+        kept = kept.withColumn("others", F.col("others").withField("n_chars", length.cast("bigint")))
+    return _with_others_back(kept, docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
