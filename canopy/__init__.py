@@ -2,7 +2,7 @@
 
 Reads exported CSV lines and photo stores into DataFrames; validates, samples,
 splits and batches them reproducibly; decodes, resizes and augments images;
-scores and trains dense, Boltzmann and convolutional networks as data-parallel
+scores and trains dense networks, Boltzmann machines and regressions as data-parallel
 Spark jobs; stores models as Parquet tables; and evaluates predictions with
 aggregate queries.
 """

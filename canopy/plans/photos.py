@@ -215,7 +215,7 @@ def image_resize(spark: SparkSession, tables_dir: str, root: str = STORE_ROOT) -
 
 
 def _tensor_kernel(row):
-    yield {"path": row["path"], "features": PX.channel_first(P.image_array(row["data"], SIZE, SIZE, CHANNELS)).tolist()}
+    yield {"path": row["path"], "features": PX.channel_first(P.image_array(row["data"], SIZE, SIZE, CHANNELS))}
 
 
 def to_tensors(images: DataFrame) -> DataFrame:
@@ -332,11 +332,11 @@ def _input_kernel(row):
     if img is not None:
         base = PX.resize_bilinear(PX.to_bgr(img), SIZE, SIZE)
         yield {"path": row["path"], "label": row["label"], "label_name": row["label_name"],
-               "features": PX.channel_first(base).tolist()}
+               "features": PX.channel_first(base)}
 
 
-def model_inputs(spark: SparkSession, tables_dir: str, root: str = STORE_ROOT) -> tuple[DataFrame, DataFrame]:
-    """Scaled inputs of every decodable listed photo with its class index, and the undecodable files.
+def model_inputs(spark: SparkSession, tables_dir: str, root: str = STORE_ROOT) -> DataFrame:
+    """Scaled inputs of every decodable listed photo with its class index.
 
     Labels are attached to the files, before one pass turns their bytes into tensors.
     """
@@ -346,17 +346,17 @@ def model_inputs(spark: SparkSession, tables_dir: str, root: str = STORE_ROOT) -
     labelled = P.index_labels(named, image_label_index(spark, tables_dir, root))
     tensors = P.map_images(labelled, _input_kernel, "path string, label int, label_name string, features array<float>",
                            ["path", "label", "label_name", "content"])
-    inputs = tensors.select("path", "label", "label_name", scale_pixels().alias("features"))
-    failed = P.decoded_info(listed).filter(~F.col("valid")).select("path")
-    return inputs, failed
+    return tensors.select("path", "label", "label_name", scale_pixels().alias("features"))
 
 
 def image_model_inputs(spark: SparkSession, tables_dir: str, root: str = STORE_ROOT, out_dir: str | None = None) -> DataFrame:
     out = out_dir or new_run_dir(spark, "image_model_inputs")
-    inputs, failed = model_inputs(spark, tables_dir, root)
-    inputs.write.mode("errorifexists").parquet(f"{out}/inputs")
+    model_inputs(spark, tables_dir, root).write.mode("errorifexists").parquet(f"{out}/inputs")
+    inputs = spark.read.parquet(f"{out}/inputs")
+    # what was listed but gave no input did not decode; only paths are read again
+    failed = image_list_files(spark, tables_dir, root).select("path").join(inputs.select("path"), "path", "left_anti")
     failed.write.mode("errorifexists").parquet(f"{out}/undecodable")
-    return spark.read.parquet(f"{out}/inputs")
+    return inputs
 
 
 def training_set(spark: SparkSession, tables_dir: str, out_dir: str, root: str = STORE_ROOT) -> dict:
@@ -373,7 +373,7 @@ def training_set(spark: SparkSession, tables_dir: str, out_dir: str, root: str =
     tensors = P.map_images(
         table.withColumn("path", F.col("rel_path")),
         lambda row: iter([{**{k: row[k] for k in ("rel_path", "label", "label_name", "split", "stage")},
-                           "features": PX.channel_first(P.image_array(row["data"])).tolist()}]),
+                           "features": PX.channel_first(P.image_array(row["data"]))}]),
         "rel_path string, label int, label_name string, split string, stage int, features array<float>",
         ["rel_path", "label", "label_name", "split", "stage", "data"],
     )

@@ -98,6 +98,14 @@ def index_labels(df: DataFrame, vocab: DataFrame, name_col: str = "label_name")
     return joined.withColumn("label", checked.cast("int"))
 
 
+def decode_labels(df: DataFrame, vocab: DataFrame, label_col: str = "label") -> DataFrame:
+    """Add ``label_name``, the class name of each index; null for a null index or one outside the vocabulary."""
+    names = vocab.select(F.col("label").alias(label_col), "label_name")
+    if vocab.limit(BROADCAST_CLASSES + 1).count() <= BROADCAST_CLASSES:
+        names = F.broadcast(names)
+    return df.join(names, label_col, "left")
+
+
 # ---------------------------------------------------------------- pixel passes
 
 def _binary(values: list) -> pa.Array:

@@ -25,7 +25,7 @@ def test_photos_are_not_shuffled_by_class_or_name(spark, capsys):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        photos.model_inputs(spark, tables)[0].explain()
+        photos.model_inputs(spark, tables).explain()
         plan = capsys.readouterr().out
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
