@@ -1,9 +1,11 @@
 """Packing documents into fixed windows with their lexical neighbours.
 
-Documents are encoded once and written as packed ids.  Every partition of that table is
-cut into shards of bounded size.  A shard gets an inverted index with BM25 weights; the
-document frequencies behind them are counted over the whole table (at most one row per
-vocabulary entry, so they fit in memory at any scale).  A seed document opens a window,
+Documents are encoded once and written as packed ids.  They are then sorted by topic, which
+brings documents with telling ids in common together from all over the table, and every
+partition of the sorted table is cut into shards of bounded size.  A topic that many documents
+share is split between partitions like any other run of rows.  A shard gets an inverted index
+with BM25 weights; the document frequencies behind them are counted over the whole table (at most
+one row per vocabulary entry, so they fit in memory at any scale).  A seed document opens a window,
 its best-scoring unused neighbours fill it, and the one that no longer fits is cut: its
 rest seeds the next window.  Only the last window of a shard can end up short.
 
@@ -30,6 +32,8 @@ PIECE_SCHEMA = (
 )
 #: BM25 saturation and length weights.
 K1, B = 1.2, 0.75
+#: Found neighbours with which a search ends before it has looked up all of a seed's ids.
+ENOUGH = 8
 
 
 FREQUENCIES = pa.list_(pa.struct([("id", pa.int64()), ("n", pa.int64())]))
@@ -101,6 +105,32 @@ def document_frequencies(partial: DataFrame) -> tuple[np.ndarray, int, float]:
     return frequency, docs, tokens / max(docs, 1)
 
 
+def with_topic(encoded: DataFrame, idf: np.ndarray, seed: int = 1) -> DataFrame:
+    """Add ``topic``: three ids of each document, drawn so that documents with like ids tend to draw the same.
+
+    A draw takes the id that comes first in a random order of the vocabulary, in which ids of weight
+    ``idf`` come early and those of weight 0 never.  The share of weight that two documents have in
+    common is the chance that they draw the same id (a weighted min-hash).
+    """
+    with np.errstate(divide="ignore"):
+        orders = (np.random.default_rng(seed).exponential(size=(3, len(idf))) / idf).astype(np.float32)
+
+    def topic(ids: np.ndarray) -> int:
+        found = 0
+        for order in orders:
+            places = order[ids]
+            first = places.argmin()
+            found = found << 21 | (int(ids[first]) % (2**21 - 1) + 1 if places[first] < np.inf else 0)
+        return found
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            topics = [topic(np.frombuffer(ids.as_buffer(), "<u4")) for ids in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(topics, pa.int64())], names=["doc_id", "ids", "topic"])
+
+    return map_batches(encoded, add, "doc_id bigint, ids binary, topic bigint")
+
+
 class ShardIndex:
     """BM25 postings of the documents of one shard."""
 
@@ -125,13 +155,17 @@ class ShardIndex:
         self.bounds = np.searchsorted(self.docs[order], np.arange(self.n + 1))
 
     def neighbours(self, doc: int, unused: np.ndarray, at_most: int) -> np.ndarray:
-        """Unused documents that share weighty terms with ``doc``, best first."""
-        terms = self.terms[self.bounds[doc] : min(self.bounds[doc + 1], self.bounds[doc] + self.query_terms)]
-        if not len(terms):
-            return terms
-        spans = [slice(self.starts[t], self.ends[t]) for t in terms]
-        found = np.concatenate([self.docs[s] for s in spans])
-        scores = np.bincount(found, np.concatenate([self.weights[s] for s in spans]), self.n) * unused
+        """Unused documents that share terms with ``doc``, best first.
+
+        Its weightiest terms are looked up first, and further ones as long as few documents are found.
+        """
+        terms, scores = self.terms[self.bounds[doc] : self.bounds[doc + 1]], np.zeros(self.n)
+        for at in range(0, len(terms), self.query_terms):
+            spans = [slice(self.starts[t], self.ends[t]) for t in terms[at : at + self.query_terms]]
+            found = np.concatenate([self.docs[s] for s in spans])
+            scores += np.bincount(found, np.concatenate([self.weights[s] for s in spans]), self.n) * unused
+            if np.count_nonzero(scores) >= ENOUGH:
+                break
         best = np.argpartition(-scores, at_most)[:at_most] if self.n > at_most else np.arange(self.n)
         best = best[scores[best] > 0]
         return best[np.lexsort((best, -scores[best]))]
@@ -180,12 +214,15 @@ def pack_documents(
 
     ``ids`` holds a piece's little-endian unsigned 32-bit ids, ``start`` its place in its
     document and ``offset`` its place in the sequence.  ``shard_tokens`` bounds what one
-    index holds, ``query_terms`` how many of a seed's weightiest ids are looked up.
+    index holds, ``query_terms`` is how many of a seed's ids are looked up at a time.
     """
     encoded, partial = encode_documents(docs, vocabulary_path, end_id)
     frequency, n_docs, mean_length = document_frequencies(partial)
     # ids that half of all documents hold tell nothing about likeness
     idf = np.maximum(np.log((n_docs - frequency + 0.5) / (frequency + 0.5)), 0)
+    # and one that a single document holds leads to no other
+    topics = with_topic(encoded, np.where(frequency > 1, idf, 0))
+    related = topics.repartitionByRange("topic", "doc_id").sortWithinPartitions("topic", "doc_id", "ids").select("doc_id", "ids")
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 36
@@ -221,4 +258,4 @@ def pack_documents(
             yield from pack()
 
     names = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
-    return map_batches(encoded, packed, PIECE_SCHEMA)
+    return map_batches(related, packed, PIECE_SCHEMA)

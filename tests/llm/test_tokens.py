@@ -63,6 +63,25 @@ def test_seed_gets_its_lexical_neighbour():
     assert index.neighbours(0, np.array([0, 1, 1, 1]), 4).tolist() == [2]
 
 
+def test_search_goes_on_until_it_finds_a_neighbour():
+    documents = [np.array(ids) for ids in ([1, 2, 3], [1, 2], [1, 3], [3, 9])]
+    index = packing.ShardIndex(documents, np.array([0, 3, 2, 1, 0, 0, 0, 0, 0, 1.0]), 3.0, 1)
+    assert index.neighbours(0, np.array([0, 0, 0, 1]), 4).tolist() == [3]
+
+
+def test_related_documents_meet_from_opposite_ends_of_the_table(spark, tokenizer_file):
+    # made up for the test: document n + 40 repeats most words of document n
+    rng, n = np.random.default_rng(3), 40
+    words = [[f"w{rng.integers(10**6)}" for _ in range(60)] for _ in range(n)]
+    texts = [" ".join(w) for w in words] + [" ".join(w[:50] + ["other"] * 10) for w in words]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    # an index holds about six documents
+    rows = packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), end_id=1, window=1024, shard_tokens=1500).collect()
+    windows = [{r["sequence_id"] for r in rows if r["doc_id"] == doc_id} for doc_id in range(2 * n)]
+    together = sum(bool(windows[i] & windows[i + n]) for i in range(n))
+    assert together > 0.6 * n
+
+
 def test_sentence_pieces_equal_the_library(docs, tokenizer_file):
     path = tokenizer_file("piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=path)
