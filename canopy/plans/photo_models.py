@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from canopy.operators import evaluation as E
 from canopy.operators import photo_model as M
+from canopy.operators import visual_words as V
 from canopy.plans import photos
 from canopy.session import materialize, new_run_dir
 
@@ -60,3 +61,19 @@ def photo_inbox_scoring(spark: SparkSession, tables_dir: str, model_dir: str | N
     described.filter(F.col("descriptor").isNull()).select("path").write.mode("errorifexists").parquet(f"{out}/undecodable")
     M.score(described, model).select("path", "scores", "predicted", "score").write.mode("errorifexists").parquet(f"{out}/scores")
     return spark.read.parquet(f"{out}/scores")
+
+
+def photo_visual_features(spark: SparkSession, tables_dir: str, words_dir: str | None = None,
+                          out_dir: str | None = None, root: str = photos.STORE_ROOT) -> DataFrame:
+    """Features of every photo in the store, by the visual words saved in ``words_dir``.
+
+    Without ``words_dir``, words are learnt from the classifier's training photos and saved in ``{out}/words``.
+    """
+    out = out_dir or new_run_dir(spark, "photo_visual_features")
+    content = photos.listed_with_content(spark, tables_dir, root)
+    if words_dir is None:
+        words_dir = f"{out}/words"
+        split = photos.split_sample(materialize(photos.image_balanced_full(spark, tables_dir, root), "balanced_photos"))
+        V.learn_words(content.join(split.filter("split = 'train'").select("rel_path"), "rel_path", "left_semi"), words_dir)
+    V.describe(content, V.load_words(spark, words_dir), ["rel_path"]).write.mode("errorifexists").parquet(f"{out}/features")
+    return spark.read.parquet(f"{out}/features")
