@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from canopy.functions.ranking import default_buckets
 from canopy.llm.arrow import map_batches, texts_of
 from canopy.llm.vocabulary import vocabulary
 from canopy.session import materialize
@@ -34,6 +35,8 @@ PIECE_SCHEMA = (
 K1, B = 1.2, 0.75
 #: Found neighbours with which a search ends before it has looked up all of a seed's ids.
 ENOUGH = 8
+#: A neighbour scores at least this part of what the seed itself scores.
+LEAST_LIKENESS = 0.1
 
 
 FREQUENCIES = pa.list_(pa.struct([("id", pa.int64()), ("n", pa.int64())]))
@@ -105,30 +108,45 @@ def document_frequencies(partial: DataFrame) -> tuple[np.ndarray, int, float]:
     return frequency, docs, tokens / max(docs, 1)
 
 
-def with_topic(encoded: DataFrame, idf: np.ndarray, seed: int = 1) -> DataFrame:
-    """Add ``topic``: three ids of each document, drawn so that documents with like ids tend to draw the same.
+def sorted_by_topic(encoded: DataFrame, idf: np.ndarray, n_docs: int, partitions: int) -> DataFrame:
+    """``encoded`` in partitions of like size, with documents next to each other that have telling ids in common.
 
-    A draw takes the id that comes first in a random order of the vocabulary, in which ids of weight
-    ``idf`` come early and those of weight 0 never.  The share of weight that two documents have in
-    common is the chance that they draw the same id (a weighted min-hash).
+    A document's topic is two of its ids, drawn so that like documents tend to draw the same: a draw takes
+    the id that comes first in a random order of the vocabulary, in which ids of weight ``idf`` come early
+    and those of weight 0 never.  The share of weight that two documents have in common is the chance that
+    they draw the same id (a weighted min-hash).  Documents of one topic are ordered by a hash of doc_id,
+    so that the bounds between partitions can also split a topic.  The bounds come from a sample.
     """
     with np.errstate(divide="ignore"):
-        orders = (np.random.default_rng(seed).exponential(size=(3, len(idf))) / idf).astype(np.float32)
-
-    def topic(ids: np.ndarray) -> int:
-        found = 0
-        for order in orders:
-            places = order[ids]
-            first = places.argmin()
-            found = found << 21 | (int(ids[first]) % (2**21 - 1) + 1 if places[first] < np.inf else 0)
+        orders = np.random.default_rng(1).exponential(size=(2, len(idf))) / idf
+
+    def topics(batch: pa.RecordBatch) -> np.ndarray:
+        found = batch.column(2).to_numpy().copy()
+        for row, ids in enumerate(batch.column(1)):
+            ids = np.frombuffer(ids.as_buffer(), "<u4")
+            for place, order in zip((42, 21), orders):
+                first = ids[order[ids].argmin()]
+                found[row] += (int(first) % (2**21 - 1) + 1 << place) * bool(order[first] < np.inf)
         return found
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            topics = [topic(np.frombuffer(ids.as_buffer(), "<u4")) for ids in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(topics, pa.int64())], names=["doc_id", "ids", "topic"])
+            yield pa.RecordBatch.from_arrays([pa.array(topics(batch))], names=["topic"])
 
-    return map_batches(encoded, add, "doc_id bigint, ids binary, topic bigint")
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            topic = topics(batch)
+            columns = [batch.column(0), batch.column(1), pa.array(topic), pa.array(np.searchsorted(bounds, topic).astype(np.int32))]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "ids", "topic", "partition"])
+
+    rows = encoded.select("doc_id", "ids", F.pmod(F.xxhash64("doc_id"), F.lit(2**21)).alias("topic"))
+    bounds: list[int] = []
+    if partitions > 1:
+        some = map_batches(rows.sample(min(1.0, 200 * partitions / n_docs), seed=1), sample, "topic bigint")
+        cuts = [i / partitions for i in range(1, partitions)]
+        bounds = some.agg(F.percentile_approx("topic", cuts, 10 * partitions)).first()[0] or []
+    placed = map_batches(rows, place, "doc_id bigint, ids binary, topic bigint, partition int")
+    return placed.repartitionById(partitions, "partition").sortWithinPartitions("topic", "doc_id", "ids").select("doc_id", "ids")
 
 
 class ShardIndex:
@@ -158,14 +176,20 @@ class ShardIndex:
         """Unused documents that share terms with ``doc``, best first.
 
         Its weightiest terms are looked up first, and further ones as long as few documents are found.
+        Documents that have next to nothing in common with it are no neighbours.
         """
         terms, scores = self.terms[self.bounds[doc] : self.bounds[doc + 1]], np.zeros(self.n)
         for at in range(0, len(terms), self.query_terms):
             spans = [slice(self.starts[t], self.ends[t]) for t in terms[at : at + self.query_terms]]
             found = np.concatenate([self.docs[s] for s in spans])
-            scores += np.bincount(found, np.concatenate([self.weights[s] for s in spans]), self.n) * unused
-            if np.count_nonzero(scores) >= ENOUGH:
+            scores += np.bincount(found, np.concatenate([self.weights[s] for s in spans]), self.n)
+            likely = scores * (unused > 0) >= LEAST_LIKENESS * scores[doc]
+            likely[doc] = False
+            if np.count_nonzero(likely) >= ENOUGH:
                 break
+        if not len(terms):
+            return terms
+        scores *= likely
         best = np.argpartition(-scores, at_most)[:at_most] if self.n > at_most else np.arange(self.n)
         best = best[scores[best] > 0]
         return best[np.lexsort((best, -scores[best]))]
@@ -179,7 +203,7 @@ def pack_shard(documents: list[np.ndarray], index: ShardIndex, window: int) -> I
     doc, start = -1, 0
     while True:
         if doc < 0:
-            # the best neighbour of the window's seed, else the next document in order
+            # the seed's best neighbour, else the next document in order, which is then the seed
             while queue and not unused[queue[-1]]:
                 queue.pop()
             if not queue and offset and seed >= 0:
@@ -192,7 +216,7 @@ def pack_shard(documents: list[np.ndarray], index: ShardIndex, window: int) -> I
                     next_seed += 1
                 if next_seed == len(documents):
                     return
-                doc = next_seed
+                seed = doc = next_seed
             start = 0
             unused[doc] = False
         if not offset:
@@ -221,8 +245,10 @@ def pack_documents(
     # ids that half of all documents hold tell nothing about likeness
     idf = np.maximum(np.log((n_docs - frequency + 0.5) / (frequency + 0.5)), 0)
     # and one that a single document holds leads to no other
-    topics = with_topic(encoded, np.where(frequency > 1, idf, 0))
-    related = topics.repartitionByRange("topic", "doc_id").sortWithinPartitions("topic", "doc_id", "ids").select("doc_id", "ids")
+    telling = np.where(frequency > 1, idf, 0)
+    # each partition can end in a short window, so none gets fewer than 64
+    partitions = min(default_buckets(docs), int(n_docs * mean_length) // (64 * window) + 1)
+    related = sorted_by_topic(encoded, telling, n_docs, partitions)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 36
