@@ -12,7 +12,8 @@ A group of copies never becomes all of its pairs.  Equal sets are one set.  Sets
 are first compared with the smallest and the preceding one of their bucket.  Only pairs that
 these links leave apart are compared further, through parity bitmaps whose distance never
 exceeds the true difference.  For that a bucket is cut into blocks of bounded size, and each pair
-of blocks that holds different components is compared on its own.  Every remaining pair is verified on the shingle sets.
+of blocks that holds different components is compared on its own.  Every remaining pair is verified on the shingle
+sets, which only the documents of such pairs need.
 
 Shingles are 64-bit hashes, so sets are exact but for hash collisions.
 
@@ -30,7 +31,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from canopy.llm.arrow import map_batches, raw_texts_of
@@ -38,6 +39,8 @@ from canopy.session import materialize
 
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 _BITMAP_WORDS = 16
+#: Sets of more shingles than this flip nearly every bit of such a bitmap and get a larger one, too.
+LONG_SET, _LONG_BITMAP_WORDS = 1500, 128
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -104,9 +107,9 @@ class SegmentIndex:
         return np.concatenate(keys)
 
 
-def parity_bitmap(shingles: np.ndarray) -> np.ndarray:
+def parity_bitmap(shingles: np.ndarray, words: int = _BITMAP_WORDS) -> np.ndarray:
     """Bits that each shingle flips; two sets' bitmaps differ in no more bits than the sets do."""
-    bits = np.bincount((shingles >> np.uint64(20)) % np.uint64(64 * _BITMAP_WORDS), minlength=64 * _BITMAP_WORDS)
+    bits = np.bincount((shingles >> np.uint64(20)) % np.uint64(64 * words), minlength=64 * words)
     return np.packbits((bits & 1).astype(bool)).view(np.int64)
 
 
@@ -124,27 +127,40 @@ def _index_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     part.column(0), pa.array(map(len, sets), pa.int64()),
                     *[pa.array(np.array(h, np.uint64).view(np.int64)) for h in hashes],
                     pa.array(map(parity_bitmap, sets), pa.list_(pa.int64())),
+                    pa.array([parity_bitmap(s, _LONG_BITMAP_WORDS) if len(s) > LONG_SET else None for s in sets], pa.list_(pa.int64())),
                     pa.array([index.keys(s).view(np.int64) for s in sets], pa.list_(pa.int64())),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "size", "hash_a", "hash_b", "bits", "keys"])
+                yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    schema = "doc_id bigint, size bigint, hash_a bigint, hash_b bigint, bits array<bigint>, keys array<bigint>"
+    names = ["doc_id", "size", "hash_a", "hash_b", "bits", "long_bits", "keys"]
+    schema = "doc_id bigint, size bigint, hash_a bigint, hash_b bigint, bits array<bigint>, long_bits array<bigint>, keys array<bigint>"
     return materialize(map_batches(docs, indexed, schema), "shingle_index")
 
 
-def _linked(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets reach the similarity: first by bitmap, then exactly."""
+def _bits_apart(a: str, b: str) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda sum_, n: sum_ + n)
+
+
+def _likely(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that no bitmap rules out, with their set sizes."""
     for side in ("a", "b"):
-        pairs = pairs.join(sketches.select(F.col("doc_id").alias(side), F.col("size").alias(f"n_{side}"), F.col("bits").alias(f"bits_{side}")), side)
-    total = F.col("n_a") + F.col("n_b")
-    apart = F.aggregate(
-        F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda sum_, n: sum_ + n
-    )
-    near = pairs.filter((100 + percent) * apart <= (100 - percent) * total).select("a", "b", "n_a", "n_b")
+        columns = [F.col(column).alias(f"{column}_{side}") for column in ("size", "bits", "long_bits")]
+        pairs = pairs.join(sketches.select(F.col("doc_id").alias(side), *columns), side)
+    most = (100 - percent) * (F.col("size_a") + F.col("size_b"))
+    near = pairs.filter((100 + percent) * _bits_apart("bits_a", "bits_b") <= most)
+    # a set that is not long has no larger bitmap
+    near = near.filter(F.coalesce((100 + percent) * _bits_apart("long_bits_a", "long_bits_b") <= most, F.lit(True)))
+    return near.select("a", "b", "size_a", "size_b")
+
+
+def _linked(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets reach the similarity: first by bitmap, then exactly."""
+    near = materialize(_likely(pairs, sketches, percent), "likely_pairs")
+    sets = _shingle_sets(docs, near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), words)
     for side in ("a", "b"):
         near = near.join(sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"set_{side}")), side)
     both = near.withColumn("both", F.size(F.array_intersect("set_a", "set_b")))
-    return both.filter(100 * F.col("both") >= percent * (total - F.col("both"))).select("a", "b")
+    return both.filter(100 * F.col("both") >= percent * (F.col("size_a") + F.col("size_b") - F.col("both"))).select("a", "b")
 
 
 def block_pairs(named: DataFrame, block_docs: int) -> DataFrame:
@@ -238,8 +254,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, block_
     index = _index_documents(docs, words, percent)
     rows = index.groupBy("doc_id").agg(F.min(F.struct("hash_a", "hash_b", "size")).alias("set")).select("doc_id", "set.*")
     first = rows.filter("size > 0").groupBy("hash_a", "hash_b", "size").agg(F.min("doc_id").alias("first_id"))
-    kept = first.select(F.col("first_id").alias("doc_id"), "hash_a", "hash_b")
-    distinct = index.join(kept, ["doc_id", "hash_a", "hash_b"], "left_semi").dropDuplicates(["doc_id"])
+    kept = first.select(F.col("first_id").alias("doc_id"), F.col("hash_a").alias("kept_a"), F.col("hash_b").alias("kept_b"))
+    # with doc_id as the only join key, the wide rows are shuffled once for both steps
+    same = F.col("hash_a").bitwiseXOR(F.col("kept_a")).bitwiseOR(F.col("hash_b").bitwiseXOR(F.col("kept_b"))) == 0
+    distinct = index.join(kept, "doc_id").filter(same).dropDuplicates(["doc_id"])
 
     in_bucket = Window.partitionBy("key").orderBy("doc_id")
     met = distinct.select(F.explode("keys").alias("key"), "doc_id").select(
@@ -248,13 +266,12 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, block_
     )
     met = materialize(met.filter("before is not null or after is not null").drop("after"), "shared_keys")
     together = met.select("doc_id").distinct()
-    sketches = materialize(distinct.join(together, "doc_id", "left_semi").select("doc_id", "size", "bits"), "sketches")
-    sets = _shingle_sets(docs, sketches, words)
+    sketches = materialize(distinct.join(together, "doc_id", "left_semi").select("doc_id", "size", "bits", "long_bits"), "sketches")
 
     ahead = met.filter("before is not null")
     near = ahead.select(F.col("smallest").alias("a"), F.col("doc_id").alias("b"))
     near = near.unionByName(ahead.select(F.col("before").alias("a"), F.col("doc_id").alias("b"))).distinct()
-    links = materialize(_linked(near, sketches, sets, percent), "near_links")
+    links = materialize(_linked(near, sketches, docs, words, percent), "near_links")
     labels = connected_components(links)
 
     labelled = sketches.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
@@ -262,7 +279,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, block_
     mixed = named.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high")
     rest = block_pairs(named.join(mixed.select("key"), "key", "left_semi").select("key", "doc_id", "label"), block_docs)
     rest = rest.join(sketches, "doc_id")
-    more = materialize(_linked(_apart_in_groups(rest, percent), sketches, sets, percent), "far_links")
+    more = materialize(_linked(_apart_in_groups(rest, percent), sketches, docs, words, percent), "far_links")
     if not more.isEmpty():
         labels = connected_components(links.unionByName(more))
 

@@ -207,3 +207,15 @@ def test_neighbours_recall_ties_and_odd_vectors(spark):
         hits += len(set(np.lexsort((np.arange(900), gap))[:5]) & set(ids))
     assert len(near) == 45 and hits >= 0.9 * 5 * 45
     assert neighbours.nearest_neighbours(table.limit(0), table).count() == 0
+
+
+def test_long_sets_are_told_apart_without_their_shingles(spark):
+    # made up for the test: 1 and 2 differ in 20 of 3,000 words, 3 has none of them
+    words = [f"w{i}" for i in range(6000)]
+    texts = {1: words[:3000], 2: words[20:3000], 3: words[3000:]}
+    docs = spark.createDataFrame([(k, " ".join(v)) for k, v in texts.items()], "doc_id bigint, text string")
+    pairs = spark.createDataFrame([(1, 2), (1, 3), (2, 3)], "a bigint, b bigint")
+    sketches = similarity._index_documents(docs, 5, 80)
+    assert [(row["a"], row["b"]) for row in similarity._likely(pairs, sketches, 80).collect()] == [(1, 2)]
+    found = similarity.similar_documents(docs, words=5, percent=80).collect()
+    assert {row["doc_id"]: row["component_id"] for row in found} == {1: 1, 2: 1, 3: 3}
