@@ -195,7 +195,11 @@ def _slopes(model: AttentionModel, before: np.ndarray, target: np.ndarray, real:
     state = (units @ w["hidden"].T).reshape(len(before), -1, WIDTH)
     focus = step["focus"] / step["total"]
     pull = state @ step["v"].transpose(0, 2, 1)
-    pull = (pull - (pull * focus).sum(axis=2, keepdims=True)) / step["total"] * 2 * step["match"] * (step["focus"] > 0)
+    pull -= (pull * focus).sum(axis=2, keepdims=True)
+    pull /= step["total"]
+    pull *= 2
+    pull *= step["match"]
+    pull *= step["focus"] > 0
     x = np.zeros_like(step["x"])
     x[:, CONTEXT:] = state
     parts = {"query": pull @ step["k"], "key": pull.transpose(0, 2, 1) @ step["q"], "value": focus.transpose(0, 2, 1) @ state}

@@ -26,7 +26,7 @@ _PLAIN_END = "ɐ"
 
 
 #: Bytes that the chunk tables of one Python process may hold together.
-TABLE_BYTES = 128 << 20
+TABLE_BYTES = 64 << 20
 _tables: weakref.WeakValueDictionary[int, ChunkTable] = weakref.WeakValueDictionary()
 
 
@@ -34,30 +34,40 @@ class ChunkTable(dict):
     """Remembers the value of each distinct chunk.
 
     All tables of a process share ``TABLE_BYTES``, as a Python worker goes from task to task and keeps its
-    tables.  Once they are used up, the other tables are emptied, or this one if it holds most of them.
+    tables.  Once half of that is used up, every table sets its chunks aside and forgets those that it had
+    set aside before.  A chunk that is asked for again comes back, so frequent ones stay.
     """
 
     def __init__(self, value_of: Callable[[str], object], longest: int = 48):
         super().__init__()
-        self.value_of, self.longest, self.held = value_of, longest, 0
+        self.value_of, self.longest = value_of, longest
+        self.set_aside()
         _tables[id(self)] = self
 
     def __missing__(self, chunk: str) -> object:
-        value = self.value_of(chunk)
+        value = self.aside.get(chunk)
+        if value is None:
+            value = self.value_of(chunk)
         if len(chunk) <= self.longest:
-            parts = value if isinstance(value, tuple) else (value,)
+            size = sum(map(sys.getsizeof, value)) if isinstance(value, tuple) else sys.getsizeof(value)
             # a slot of the table takes about 100 bytes
-            self.held += 100 + sys.getsizeof(chunk) + sum(map(sys.getsizeof, parts))
-            if self.held > TABLE_BYTES // 16 and sum(table.held for table in _tables.values()) > TABLE_BYTES:
-                for table in list(_tables.values()):
-                    if table is not self or self.held > TABLE_BYTES // 2:
-                        table.empty()
+            self.held += 100 + sys.getsizeof(chunk) + size
+            if self.held > self.next_look:
+                self.make_room()
             self[chunk] = value
         return value
 
-    def empty(self) -> None:
+    def make_room(self) -> None:
+        """Look at all tables of the process, which is too slow to do for every chunk."""
+        self.next_look = self.held + TABLE_BYTES // 128
+        if sum(table.held for table in _tables.values()) > TABLE_BYTES // 2:
+            for table in list(_tables.values()):
+                table.set_aside()
+
+    def set_aside(self) -> None:
+        self.aside = dict(self)
         self.clear()
-        self.held = 0
+        self.held, self.next_look = 0, TABLE_BYTES // 128
 
 
 class WideSpace(ValueError):

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from canopy.llm import packing, sentence_pieces, token_store
+from canopy.llm import vocabulary as vocabularies
 from canopy.llm.vocabulary import packed, vocabulary
 
 from .conftest import TEXTS
@@ -27,6 +28,17 @@ def test_chunks_give_the_ids_of_the_whole_text(tokenizer_file, name, text):
     assert vocabulary(path).encode(text) == packed(whole_ids(path, text))
 
 
+def test_frequent_chunks_stay_in_a_full_table(monkeypatch):
+    monkeypatch.setattr(vocabularies, "TABLE_BYTES", 1 << 20)
+    monkeypatch.setattr(vocabularies, "_tables", {})
+    asked = []
+    table = vocabularies.ChunkTable(lambda chunk: asked.append(chunk) or chunk.encode())
+    for i in range(50_000):
+        assert table["often"] == b"often" and table[f"once{i}"] == f"once{i}".encode()
+        assert len(table) + len(table.aside) < 8000
+    assert asked.count("often") == 1 and len(asked) == 50_001
+
+
 @pytest.mark.parametrize("bits", [False, True])
 @given(st.lists(st.integers(0, 2**32 - 1), max_size=70))
 def test_planes_round_trip(bits, ids):
