@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canopy.functions.ranking import default_buckets
-from canopy.llm.arrow import map_batches, texts_of
+from canopy.llm.arrow import map_batches
 from canopy.llm.vocabulary import vocabulary
 from canopy.session import materialize
 
@@ -77,12 +77,12 @@ def encode_documents(docs: DataFrame, vocabulary_path: str, end_id: int) -> tupl
     """
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = vocabulary(vocabulary_path).encode, end_id.to_bytes(4, "little")
+        encode_all, end = vocabulary(vocabulary_path).encode_all, end_id.to_bytes(4, "little")
         counts, names = DocumentCounts(), ["doc_id", "ids", "frequencies"]
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                ids = [encode(text) + end for text in texts_of(part.column(1))]
+                ids = [found + end for found in encode_all(part.column(1))]
                 for packed_ids in ids:
                     counts.add(np.frombuffer(packed_ids, "<u4"))
                 columns = [part.column(0), pa.array(ids, pa.binary()), pa.nulls(len(ids), FREQUENCIES)]

@@ -16,8 +16,11 @@ import string
 import sys
 import weakref
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 _WORD_END = re.compile(r"(?<=\S)(?=[ \n])")
@@ -25,6 +28,8 @@ _WORD_END = re.compile(r"(?<=\S)(?=[ \n])")
 _PLAIN_END = "ɐ"
 
 
+#: Bytes of text whose distinct words are looked up together.
+BATCH_BYTES = 4 << 20
 #: Bytes that the chunk tables of one Python process may hold together.
 TABLE_BYTES = 64 << 20
 _tables: weakref.WeakValueDictionary[int, ChunkTable] = weakref.WeakValueDictionary()
@@ -133,6 +138,8 @@ class Vocabulary:
 
     def _word(self, word: str) -> bytes:
         """Ids of a space and ``word``, or of a line end and the word after it."""
+        if (piece := self._letters(word)) is not None:
+            return packed([token.id for token in self.segment(self.space + piece)])
         if word[:1] == "\n":
             if word[1:2].isspace() or len(word) == 1:
                 raise WideSpace
@@ -154,6 +161,56 @@ class Vocabulary:
         except WideSpace:
             return b"".join(map(self.starts.__getitem__, _WORD_END.split(text)))
 
+    def _after_space(self, words: list[str]) -> Iterator[bytes | None]:
+        """Ids of a space and each word, or None for a word that can't be cut off there.
+
+        Closing punctuation is looked up by itself, so that fewer words need to be remembered.
+        """
+        known, ends = self.words, self.starts
+        for word in words:
+            stem = word.rstrip(string.punctuation)
+            if stem.isalpha() and (stem is word or stem.isascii() or self._letters(stem) is not None):
+                yield known[stem] if len(stem) == len(word) else known[stem] + ends[word[len(stem) :]]
+                continue
+            try:
+                yield known[word]
+            except WideSpace:
+                yield None
+
+    def encode_all(self, texts: pa.Array) -> Iterator[bytes]:
+        """What ``encode`` gives for every text of a string column, with nulls as empty texts.
+
+        Each distinct word of about ``BATCH_BYTES`` of texts is looked up once.
+        """
+        texts = pc.fill_null(texts, "")
+        group = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // BATCH_BYTES
+        cuts = np.flatnonzero(np.diff(group, prepend=-1, append=-1))
+        for at, end in zip(cuts[:-1], cuts[1:]):
+            yield from self._encode_together(texts.slice(at, end - at))
+
+    def _encode_together(self, texts: pa.Array) -> Iterator[bytes]:
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " \n"), " ")
+        words = split.flatten().dictionary_encode()
+        begins = np.append(0, np.cumsum(pc.list_value_length(split).to_numpy()))
+        found = [*self._after_space(words.dictionary.to_numpy(zero_copy_only=False).tolist()), b""]
+        wide = np.array([ids is None for ids in found])
+        found = [ids or b"" for ids in found]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        codes = words.indices.to_numpy().copy()
+        codes[begins[:-1]] = len(found) - 1  # a text's first word follows no space
+        of_word, ids = sizes[codes], np.frombuffer(b"".join(found), "<u4")
+        ends = np.append(0, np.cumsum(of_word))
+        places = np.repeat((np.cumsum(sizes) - sizes)[codes] - ends[:-1], of_word)
+        places += np.arange(len(places))
+        joined, ends = ids[places].tobytes(), (ends[begins] * 4).tolist()
+        alone = np.logical_or.reduceat(wide[codes], begins[:-1]).tolist()
+        firsts = pc.list_element(split, 0).to_pylist()
+        for row, text in enumerate(texts.to_pylist()):
+            if alone[row] or any(special in text for special in self.specials):
+                yield self.encode(text)
+            else:
+                yield self.starts[firsts[row]] + joined[ends[row] : ends[row + 1]]
+
 
 @functools.lru_cache(maxsize=2)
 def vocabulary(path: str) -> Vocabulary:

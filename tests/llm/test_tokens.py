@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from hypothesis import given
@@ -28,6 +29,25 @@ def test_chunks_give_the_ids_of_the_whole_text(tokenizer_file, name, text):
     assert vocabulary(path).encode(text) == packed(whole_ids(path, text))
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+@pytest.mark.parametrize("batch_bytes", [50, 1 << 20])
+def test_texts_encoded_together_keep_their_own_ids(tokenizer_file, monkeypatch, name, batch_bytes):
+    monkeypatch.setattr(vocabularies, "BATCH_BYTES", batch_bytes)
+    path = tokenizer_file(name)
+    texts = [*TEXTS, None, "", " a", "a ", "a\n\nb", "Stra\u00dfe, \u0130stanbul! (x) it's 5.", "a <|endoftext|> b", *TEXTS]
+    assert [*vocabulary(path).encode_all(pa.array(texts, pa.string()))] == [packed(whole_ids(path, text)) for text in texts]
+    assert [*vocabulary(path).encode_all(pa.array([], pa.string()))] == []
+
+
+def test_a_repeated_word_is_looked_up_once_for_all_texts(tokenizer_file):
+    asked = []
+    words = vocabularies.Vocabulary(tokenizer_file("byte_bpe_50k.json"))
+    words.words = type("Table", (dict,), {"__missing__": lambda _, word: asked.append(word) or b"abcd"})()
+    found = [*words.encode_all(pa.array(["so many words many words"] * 9))]
+    assert found == [words.starts["so"] + b"abcd" * 4] * 9
+    assert asked.count("many") == asked.count("words") == 1
+
+
 def test_frequent_chunks_stay_in_a_full_table(monkeypatch):
     monkeypatch.setattr(vocabularies, "TABLE_BYTES", 1 << 20)
     monkeypatch.setattr(vocabularies, "_tables", {})
