@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from canopy.llm.arrow import map_batches, texts_of
+from canopy.llm.arrow import map_batches
 from canopy.llm.vocabulary import vocabulary
 
 SEGMENT_SCHEMA = (
@@ -85,7 +85,7 @@ def write_tokens(
     """
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = vocabulary(vocabulary_path).encode, end_id.to_bytes(4, "little")
+        encode_all, end = vocabulary(vocabulary_path).encode_all, end_id.to_bytes(4, "little")
         shard, written = TaskContext.get().partitionId(), 0
         doc_ids: list = []
         texts: list[bytes] = []
@@ -102,9 +102,9 @@ def write_tokens(
 
         size = 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), texts_of(batch.column(1))):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encode_all(batch.column(1))):
                 doc_ids.append(doc_id)
-                texts.append(encode(text) + end)
+                texts.append(ids + end)
                 size += len(texts[-1]) // 4
                 if size >= segment:
                     yield cut()

@@ -29,7 +29,7 @@ _PLAIN_END = "ɐ"
 
 
 #: Bytes of text whose distinct words are looked up together.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 8 << 20
 #: Bytes that the chunk tables of one Python process may hold together.
 TABLE_BYTES = 64 << 20
 _tables: weakref.WeakValueDictionary[int, ChunkTable] = weakref.WeakValueDictionary()
@@ -161,21 +161,39 @@ class Vocabulary:
         except WideSpace:
             return b"".join(map(self.starts.__getitem__, _WORD_END.split(text)))
 
-    def _after_space(self, words: list[str]) -> Iterator[bytes | None]:
+    def _plain_words(self, words: pa.StringArray, table: ChunkTable) -> np.ndarray:
+        """The entries of ``table`` for words of ASCII letters, each distinct one looked up once."""
+        spelled = (pc.ascii_lower(words) if self.drops_space else words).dictionary_encode()
+        ids = [*map(table.__getitem__, spelled.dictionary.to_pylist()), None]
+        return np.array(ids, object)[spelled.indices.to_numpy()]
+
+    def _after_space(self, words: pa.StringArray) -> list[bytes | None]:
         """Ids of a space and each word, or None for a word that can't be cut off there.
 
-        Closing punctuation is looked up by itself, so that fewer words need to be remembered.
+        A line end before a word and punctuation after it are looked up by themselves, so that fewer words
+        need to be remembered.
         """
-        known, ends = self.words, self.starts
-        for word in words:
-            stem = word.rstrip(string.punctuation)
-            if stem.isalpha() and (stem is word or stem.isascii() or self._letters(stem) is not None):
-                yield known[stem] if len(stem) == len(word) else known[stem] + ends[word[len(stem) :]]
-                continue
+        bodies = pc.ascii_ltrim(words, "\n")
+        stems = pc.ascii_rtrim(bodies, string.punctuation)
+        plain, line = (
+            found.to_numpy(zero_copy_only=False)
+            for found in (pc.and_(pc.string_is_ascii(stems), pc.ascii_is_alpha(stems)), pc.starts_with(words, "\n"))
+        )
+        ids = np.empty(len(words), object)
+        # a vocabulary that drops spaces has the same ids at the start of a line
+        first = plain & line & (not self.drops_space)
+        ids[plain & ~first] = self._plain_words(stems.filter(plain & ~first), self.words)
+        ids[first] = [self.line_end + found for found in self._plain_words(stems.filter(first), self.starts)]
+        ends = pc.binary_length(stems).to_numpy()
+        closed = np.flatnonzero(plain & (ends < pc.binary_length(bodies).to_numpy()))
+        closings = [self.starts[body[end:]] for body, end in zip(bodies.take(closed).to_pylist(), ends[closed].tolist())]
+        ids[closed] += np.array([*closings, None], object)[:-1]
+        for at, word in zip(np.flatnonzero(~plain).tolist(), words.filter(~plain).to_pylist()):
             try:
-                yield known[word]
+                ids[at] = self.words[word]
             except WideSpace:
-                yield None
+                pass
+        return ids.tolist()
 
     def encode_all(self, texts: pa.Array) -> Iterator[bytes]:
         """What ``encode`` gives for every text of a string column, with nulls as empty texts.
@@ -192,17 +210,17 @@ class Vocabulary:
         split = pc.split_pattern(pc.replace_substring(texts, "\n", " \n"), " ")
         words = split.flatten().dictionary_encode()
         begins = np.append(0, np.cumsum(pc.list_value_length(split).to_numpy()))
-        found = [*self._after_space(words.dictionary.to_numpy(zero_copy_only=False).tolist()), b""]
+        found = [*self._after_space(words.dictionary), b""]
         wide = np.array([ids is None for ids in found])
         found = [ids or b"" for ids in found]
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        sizes = np.fromiter(map(len, found), np.int32, len(found)) // 4
         codes = words.indices.to_numpy().copy()
         codes[begins[:-1]] = len(found) - 1  # a text's first word follows no space
         of_word, ids = sizes[codes], np.frombuffer(b"".join(found), "<u4")
-        ends = np.append(0, np.cumsum(of_word))
-        places = np.repeat((np.cumsum(sizes) - sizes)[codes] - ends[:-1], of_word)
-        places += np.arange(len(places))
-        joined, ends = ids[places].tobytes(), (ends[begins] * 4).tolist()
+        ends = np.append(np.int32(0), np.cumsum(of_word, dtype=np.int32))
+        places = np.repeat((np.cumsum(sizes, dtype=np.int32) - sizes)[codes] - ends[:-1], of_word)
+        places += np.arange(len(places), dtype=np.int32)
+        joined, ends = ids[places].tobytes(), (ends[begins].astype(np.int64) * 4).tolist()
         alone = np.logical_or.reduceat(wide[codes], begins[:-1]).tolist()
         firsts = pc.list_element(split, 0).to_pylist()
         for row, text in enumerate(texts.to_pylist()):

@@ -48,6 +48,16 @@ def test_a_repeated_word_is_looked_up_once_for_all_texts(tokenizer_file):
     assert asked.count("many") == asked.count("words") == 1
 
 
+def test_case_lines_and_punctuation_make_no_new_words(tokenizer_file):
+    asked = []
+    words = vocabularies.Vocabulary(tokenizer_file("word_bpe_49k.json"))
+    words.words = type("Table", (dict,), {"__missing__": lambda _, word: asked.append(word) or b"abcd"})()
+    assert [*words.encode_all(pa.array(["so many\nmany Many\nMANY"]))] == [words.starts["so"] + b"abcd" * 4]
+    assert [*words.encode_all(pa.array(["so many,\nmany."]))] == [
+        words.starts["so"] + b"abcd" + words.starts[","] + b"abcd" + words.starts["."]]
+    assert sorted(asked) == ["many", "many", "so", "so"]  # once for each call
+
+
 def test_frequent_chunks_stay_in_a_full_table(monkeypatch):
     monkeypatch.setattr(vocabularies, "TABLE_BYTES", 1 << 20)
     monkeypatch.setattr(vocabularies, "_tables", {})
