@@ -15,6 +15,7 @@ packed as separate documents; an empty table gives no pieces; other columns are
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -80,9 +81,10 @@ def encode_documents(docs: DataFrame, vocabulary_path: str, end_id: int) -> tupl
         encode_all, end = vocabulary(vocabulary_path).encode_all, end_id.to_bytes(4, "little")
         counts, names = DocumentCounts(), ["doc_id", "ids", "frequencies"]
         for batch in batches:
+            all_ids = encode_all(batch.column(1))
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                ids = [found + end for found in encode_all(part.column(1))]
+                ids = [found + end for found in itertools.islice(all_ids, part.num_rows)]
                 for packed_ids in ids:
                     counts.add(np.frombuffer(packed_ids, "<u4"))
                 columns = [part.column(0), pa.array(ids, pa.binary()), pa.nulls(len(ids), FREQUENCIES)]

@@ -223,6 +223,7 @@ class Vocabulary:
         joined, ends = ids[places].tobytes(), (ends[begins].astype(np.int64) * 4).tolist()
         alone = np.logical_or.reduceat(wide[codes], begins[:-1]).tolist()
         firsts = pc.list_element(split, 0).to_pylist()
+        del split, words, found, codes, of_word, ids, places, wide  # the ids wait here for whoever takes them
         for row, text in enumerate(texts.to_pylist()):
             if alone[row] or any(special in text for special in self.specials):
                 yield self.encode(text)
